@@ -103,7 +103,7 @@ def labelled_pairs(train: DataFrame, events: DataFrame, as_of: dt.datetime) -> D
         F.col("state").alias("event_state"),
         F.col("country").alias("event_country"),
     )
-    joined = skew_safe_join(train, ev, "event_id", "event_id", "inner")
+    joined = train.join(ev, "event_id", "inner")
     invite_at = T.parse_invite_time("time_stamp")
     start_at = T.parse_start_time("start_time")
     return joined.select(
@@ -239,8 +239,10 @@ def feature_rows(
     ``impute_age``.
     """
     keep = keep or []
-    p = skew_safe_join(pairs, profiles, "user_id", "user_id", "inner")
-    p = skew_safe_join(p, event_rsvps, "event_id", "event_id", "inner")
+    # Lookups hold one row per key; a hot user or event on the pair side is
+    # split by adaptive execution's skew-join handling.
+    p = pairs.join(profiles, "user_id", "inner")
+    p = p.join(event_rsvps, "event_id", "inner")
     p = pair_friend_counts(p, friend_counts)
     p = with_user_history(p, history)
     p = with_event_counts(p, user_event_counts)
@@ -282,3 +284,9 @@ def impute_age(features: DataFrame, mean: float | None) -> DataFrame:
     """Fills NULL ages with ``mean`` (0 when there is no mean)."""
     fill = 0.0 if mean is None else float(mean)
     return features.withColumn("user_age", F.coalesce(F.col("user_age"), F.lit(fill)))
+
+
+def impute_age_from(features: DataFrame, stats: DataFrame) -> DataFrame:
+    """Fills NULL ages with the ``mean_age`` of a one-row ``stats`` frame (0 when NULL)."""
+    mean = stats.select(F.coalesce(F.col("mean_age"), F.lit(0.0))).scalar()
+    return features.withColumn("user_age", F.coalesce(F.col("user_age"), mean))

@@ -9,9 +9,7 @@ from rsvpcast import schemas
 from rsvpcast.functions import profile as P
 from rsvpcast.functions import times as T
 from rsvpcast.operators import features as FT
-from rsvpcast.operators.skew import skew_safe_join
 from rsvpcast.plans.inputs import EventData
-from rsvpcast.plans.store import shared_dir
 
 FLAGS = schemas.RSVP_FLAGS
 
@@ -22,7 +20,7 @@ def _pairs(data: EventData) -> DataFrame:
 
 def _pairs_with_creator(data: EventData) -> DataFrame:
     ev = data.latest_events.select("event_id", F.col("user_id").alias("event_creator"))
-    return skew_safe_join(_pairs(data), ev, "event_id", "event_id", "inner")
+    return _pairs(data).join(ev, "event_id", "inner")
 
 
 def labelled_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -80,8 +78,7 @@ def location_similarity(spark: SparkSession, source_dir: str) -> DataFrame:
     data = EventData(spark, source_dir)
     users = data.latest_users.select("user_id", "location")
     events = data.latest_events.select("event_id", "city", "state", "country")
-    p = skew_safe_join(_pairs(data), users, "user_id", "user_id", "inner")
-    p = skew_safe_join(p, events, "event_id", "event_id", "inner")
+    p = _pairs(data).join(users, "user_id", "inner").join(events, "event_id", "inner")
     return p.select(
         "user_id", "event_id",
         P.location_similar("location", "city", "state", "country").alias("location_similar"),
@@ -115,7 +112,7 @@ def invite_ahead_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each training row, calendar days from the invitation to the event's start."""
     data = EventData(spark, source_dir)
     ev = data.latest_events.select("event_id", "start_time")
-    rows = skew_safe_join(data.train_rows, ev, "event_id", "event_id", "inner")
+    rows = data.train_rows.join(ev, "event_id", "inner")
     invite_at = T.parse_invite_time("time_stamp")
     start_at = T.parse_start_time("start_time")
     return rows.select(
@@ -174,9 +171,8 @@ def training_mean_age(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_training_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """The model's training table: label, the training row and the 33 features.
 
-    Missing ages are filled with the mean age of the same rows.
+    Missing ages are filled with the mean age of the same rows, computed as a
+    scalar subquery of the same plan.
     """
-    shared_dir(spark)
-    rows = training_feature_rows(EventData(spark, source_dir)).checkpoint()
-    mean = FT.mean_age(rows).first()["mean_age"]
-    return FT.impute_age(rows, mean)
+    rows = training_feature_rows(EventData(spark, source_dir))
+    return FT.impute_age_from(rows, FT.mean_age(rows))
