@@ -28,14 +28,15 @@ def field(fields: Column, index: int) -> Column:
     return F.get(fields, F.lit(index))
 
 
-def pack_common_words(fields: Column, start: int = 9) -> Column:
-    """Join fields from ``start`` (0-based) onward with ``|``.
+def pack_common_words(value: Column | str, start: int = 9) -> Column:
+    """Join the fields of a line from ``start`` (0-based) onward with ``|``.
 
     Empty fields before the first non-empty one are skipped; later empty fields
     are kept, so ``,,0,,5`` packs to ``0||5``. No such field gives ``''``.
+    The line is cut after its ``start``-th comma, leading commas are dropped
+    and the remaining commas become ``|``: one pass of compiled regular
+    expressions, with no per-element array work.
     """
-    first = F.array_position(
-        F.transform(fields, lambda x, i: (i >= start) & (x != "")), True
-    )
-    kept = F.filter(fields, lambda x, i: i >= first - 1)
-    return F.when(first == 0, F.lit("")).otherwise(F.array_join(kept, WORD_SEPARATOR))
+    line = F.col(value) if isinstance(value, str) else value
+    tail = F.regexp_extract(line, r"(?s)^(?:[^,]*,){%d}(.*)$" % start, 1)
+    return F.translate(F.regexp_replace(tail, r"^,+", ""), SEPARATOR, WORD_SEPARATOR)

@@ -45,7 +45,7 @@ def decode_topic(log: DataFrame, topic: str, keep: list[str] | None = None) -> D
     df = accepted(log, min_fields)
     extra: list[Column] = []
     if topic == "events":
-        extra = [pack_common_words(F.col("fields")).alias("common_words")]
+        extra = [pack_common_words("value").alias("common_words")]
     return df.select(*keep, *named_fields(F.col("fields"), names), *extra)
 
 

@@ -183,9 +183,17 @@ def pair_friend_rsvp_counts(pairs: DataFrame, edges: DataFrame, status: DataFram
     )
 
 
-def with_friend_summary(pairs: DataFrame, edges: DataFrame, status: DataFrame, friend_counts: DataFrame) -> DataFrame:
-    """Adds the four friend RSVP counts and their percentages of the friend count."""
-    counts = pair_friend_rsvp_counts(pairs, edges, status)
+def with_friend_summary(
+    pairs: DataFrame, edges: DataFrame, status: DataFrame, friend_counts: DataFrame,
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Adds the four friend RSVP counts and their percentages of the friend count.
+
+    ``counts`` may be precomputed by ``pair_friend_rsvp_counts`` over a superset
+    of the pairs.
+    """
+    if counts is None:
+        counts = pair_friend_rsvp_counts(pairs, edges, status)
     count_cols = [f"user_{flag}_friends_count" for flag in FLAGS]
     out = pairs.join(counts, ["user_id", "event_id"], "left").fillna(0, subset=count_cols)
     if "user_friend_count" not in out.columns:
@@ -239,6 +247,9 @@ def feature_rows(
     ``impute_age``.
     """
     keep = keep or []
+    # Friend RSVPs are counted for the distinct input pairs before any lookup,
+    # so the expansion runs once on the smallest key set.
+    friend_rsvp_counts = pair_friend_rsvp_counts(pairs, edges, status)
     # Lookups hold one row per key; a hot user or event on the pair side is
     # split by adaptive execution's skew-join handling.
     p = pairs.join(profiles, "user_id", "inner")
@@ -247,7 +258,7 @@ def feature_rows(
     p = with_user_history(p, history)
     p = with_event_counts(p, user_event_counts)
     p = creator_is_friend(p, edges)
-    p = with_friend_summary(p, edges, status, friend_counts)
+    p = with_friend_summary(p, edges, status, friend_counts, friend_rsvp_counts)
     p = with_place_levels(p, city_levels, country_levels, "event_city", "event_country")
     invite_at = T.parse_invite_time("time_stamp")
     start_at = T.parse_start_time("start_time")

@@ -41,6 +41,6 @@ def latest_events(log: DataFrame) -> DataFrame:
     fields = split_fields("value")
     df = latest_lines(log, min_fields).select(
         *[field(fields, i).alias(n) for i, n in enumerate(names)],
-        pack_common_words(fields).alias("common_words"),
+        pack_common_words("value").alias("common_words"),
     )
     return df.select(*schemas.EVENT_STORED_FIELDS)

@@ -23,6 +23,11 @@ def _vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     return event_word_vectors(EventData(spark, source_dir).log("events"))
 
 
+def event_word_vectors_frame(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The clustering input: one 101-element word-count array per event."""
+    return _vectors(spark, source_dir)
+
+
 def final_model(spark: SparkSession, source_dir: str, k: int = C.DEFAULT_K, seed: int = C.FINAL_SEED) -> KMeansModel:
     """The saved final fit, fitting and saving it first when absent."""
     path = Store.for_source(spark, source_dir).model(f"kmeans_k{k}_seed{seed}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,3 +115,20 @@ class EventData:
     @cached_property
     def profiles(self) -> DataFrame:
         return user_profile_features(self.latest_users, self.locale, self.as_of)
+
+    @contextmanager
+    def persisted(self, *names: str):
+        """Keeps the named views cached while the block runs (for jobs with several outputs).
+
+        Cached blocks spill to disk under memory pressure and are recomputed from
+        their lineage if an executor is lost.
+        """
+        frames = [getattr(self, n).persist() for n in names]
+        try:
+            yield self
+        finally:
+            for df in frames:
+                df.unpersist()
+
+
+SHARED_VIEWS = ("edges", "triples", "status", "train_rows", "event_rows", "latest_users", "latest_events")
