@@ -74,12 +74,26 @@ def kmeans_elbow(
     """
     sample = sample_rows(vectors, fraction, sample_seed).persist()
     try:
+        # With fewer distinct sample vectors than k, the best fit has a centre
+        # on every distinct vector; k is capped there.
+        distinct = sample.select("words").distinct().count()
+
+        def fit(k: int) -> tuple[int, list[list[float]]]:
+            if distinct == 0:
+                return k, []
+            return k, centres_of(fit_kmeans(sample, min(k, distinct), fit_seed))
+
         with ThreadPoolExecutor(max_workers=max(1, concurrent_fits)) as pool:
-            results = pool.map(lambda k: (k, centres_of(fit_kmeans(sample, k, fit_seed))), ks)
-            fitted = dict(results)
+            fitted = dict(pool.map(fit, ks))
     finally:
         sample.unpersist()
-    sums = [F.coalesce(F.sum(nearest_distance(F.col("words"), fitted[k])), F.lit(0.0)).alias(f"k{k}") for k in ks]
+
+    def cost(k: int) -> Column:
+        if not fitted[k]:
+            return F.lit(None).cast("double").alias(f"k{k}")
+        return F.coalesce(F.sum(nearest_distance(F.col("words"), fitted[k])), F.lit(0.0)).alias(f"k{k}")
+
+    sums = [cost(k) for k in ks]
     row = vectors.agg(*sums)
     stack = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col(f"k{k}").alias("cost")) for k in ks]))
     return row.select(stack.alias("s")).select(F.col("s.k").cast("int").alias("k"), "s.cost")
