@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rsvpcast import schemas
 from rsvpcast.ml import interest
 from rsvpcast.operators.decode import decode_requests
+from rsvpcast.plans.consolidate import use_stored_summaries
 from rsvpcast.plans.inputs import TOPIC_TABLES, EventData, table_path
 from rsvpcast.plans.scoring import PREDICTION_SCHEMA, score_batch
 from rsvpcast.plans.store import Store
@@ -164,6 +165,7 @@ def start_scoring_stream(
     """Starts the request-scoring stream: each micro-batch is scored like a batch of its own."""
     data = EventData(spark, source_dir)
     cache = interest.ModelCache(ensure_model(data, store), ttl_seconds)
+    use_stored_summaries(data, store)
     mean = saved_mean_age(spark, store)
     lookups = [data.profiles, data.event_rsvps, data.edges, data.status, data.friend_counts,
                data.history, data.user_event_counts, data.city_levels, data.country_levels]
