@@ -13,7 +13,13 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Coalesce shuffle partitions to the advisory size, not to the core count.
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Streaming state (distinct RSVPs, window counts) lives off-heap in RocksDB.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -25,7 +31,12 @@ def build_session(
     shuffle_partitions: int | None = None,
     conf: dict[str, str] | None = None,
 ) -> SparkSession:
-    """Create (or reuse) a session with the package defaults plus ``conf``."""
+    """Create (or reuse) a session with the package defaults plus ``conf``.
+
+    On a cluster, set ``shuffle_partitions`` high (for example a few times the
+    executor cores); adaptive execution coalesces small partitions and splits
+    skewed ones at run time.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     settings = dict(DEFAULT_CONF)
     if shuffle_partitions is not None:
