@@ -252,8 +252,10 @@ def feature_rows(
     friend_rsvp_counts = pair_friend_rsvp_counts(pairs, edges, status)
     # Lookups hold one row per key; a hot user or event on the pair side is
     # split by adaptive execution's skew-join handling.
-    p = pairs.join(profiles, "user_id", "inner")
-    p = p.join(event_rsvps, "event_id", "inner")
+    # Joins are grouped by key (event, then user) so consecutive joins reuse
+    # the pair side's partitioning instead of shuffling it again.
+    p = pairs.join(event_rsvps, "event_id", "inner")
+    p = p.join(profiles, "user_id", "inner")
     p = pair_friend_counts(p, friend_counts)
     p = with_user_history(p, history)
     p = with_event_counts(p, user_event_counts)

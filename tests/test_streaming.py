@@ -110,3 +110,36 @@ def test_sliding_window_membership(spark):
         expected = sum(1 for t in times if r["window_start"] <= t < r["window_end"])
         assert r["records"] == expected
         assert (r["window_start"] - dt.datetime(1970, 1, 1)).total_seconds() % 120 == 0
+
+
+def test_run_stream_and_drain(spark):
+    from rsvpcast.streaming.micro_batch import drain, run_stream
+
+    folder = tempfile.mkdtemp(prefix="topic-")
+    write_chunks(spark, folder, ATTENDEE_LINES, 4)
+    out = os.path.join(tempfile.mkdtemp(prefix="run-"), "rows")
+    stream = read_topic(spark, TopicSource("files", path=folder + "/*", max_files_per_trigger=1))
+    q = run_stream(stream, lambda s: s.filter(F.col("value").isNotNull()),
+                   lambda b, i: write_batch(b.select("value"), out, i),
+                   tempfile.mkdtemp(prefix="ckpt-"), available_now=True)
+    assert drain([q]) == len(ATTENDEE_LINES)
+    assert read_batches(spark, out).count() == sum(v is not None for v in ATTENDEE_LINES)
+
+
+def test_debug_dump_of_scoring_stages(spark, small_dir):
+    import datetime as _dt
+
+    from rsvpcast.ml.interest import ModelCache
+    from rsvpcast.plans.inputs import EventData
+    from rsvpcast.plans.scoring import score_batch
+    from rsvpcast.plans.training import ensure_model, saved_mean_age
+
+    data = EventData(spark, small_dir)
+    store = Store(tempfile.mkdtemp(prefix="store-"))
+    cache = ModelCache(ensure_model(data, store))
+    dumps = tempfile.mkdtemp(prefix="debug-")
+    score_batch(data, store, data.requests, 1, cache, saved_mean_age(spark, store), _dt.datetime(2012, 12, 1),
+                debug_dir=dumps)
+    features = spark.read.option("header", "true").csv(os.path.join(dumps, "features", "1"))
+    predictions = read_batches(spark, store.log("predictions")).count()
+    assert features.count() == predictions
