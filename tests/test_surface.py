@@ -61,3 +61,43 @@ def test_read_event_words(spark):
 def test_require_keys(spark):
     df = spark.createDataFrame([("a", "x"), (None, "y"), ("b", ""), ("c", None)], "k string, c string")
     assert sorted(map(tuple, require_keys(df, ["k"], ["c"]).collect())) == [("a", "x")]
+
+
+def test_event_word_vectors_brute_force(spark):
+    import datetime as dt
+    import re
+
+    from rsvpcast.operators.words import event_word_vectors
+
+    head = "e{},u,2012-11-04T19:00:00.003Z,c,s,z,k,1,2"
+    counts = [str(i % 4) for i in range(101)]
+    # made-up event lines: a full one, a newer replacement, an empty count, a
+    # non-number, a leading empty count field, extra fields, a short line, a tab
+    lines = [
+        (1, head.format(1) + "," + ",".join(counts)),
+        (2, head.format(1) + "," + ",".join(reversed(counts))),
+        (1, head.format(2) + "," + ",".join(counts[:50] + [""] + counts[51:])),
+        (1, head.format(3) + "," + ",".join(counts[:10] + ["x1"] + counts[11:])),
+        (1, head.format(4) + ",," + ",".join(counts[:100])),
+        (1, head.format(5) + "," + ",".join(counts) + ",9,9"),
+        (1, head.format(6) + "," + ",".join(counts[:40])),
+        (1, head.format(7) + "," + ",".join(["\t3"] + counts[1:])),
+    ]
+    base = dt.datetime(2012, 10, 1)
+    log = spark.createDataFrame(
+        [(0, i, base + dt.timedelta(minutes=m), None, v) for i, (m, v) in enumerate(lines)],
+        "topic_partition int, record_offset bigint, arrived_at timestamp, record_key string, value string")
+    got = {r["event_id"]: r["words"] for r in event_word_vectors(log).collect()}
+    number = re.compile(r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*")
+    latest = {}
+    for i, (m, v) in enumerate(lines):
+        f = v.split(",")
+        if len(f) >= 110 and (f[0] not in latest or (m, v) > latest[f[0]]):
+            latest[f[0]] = (m, v)
+    want = {}
+    for eid, (_, v) in latest.items():
+        c = v.split(",")[9:110]
+        if all(number.fullmatch(x) for x in c):
+            want[eid] = [float(x) for x in c]
+    assert got == want
+    assert set(want) == {"e1", "e5", "e7"}
