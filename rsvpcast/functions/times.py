@@ -24,9 +24,10 @@ def _col(c: Column | str) -> Column:
 
 
 def _as_of(as_of: dt.datetime | Column) -> Column:
+    """The as-of time as a zone-free timestamp, independent of session and process time zones."""
     if isinstance(as_of, Column):
         return as_of
-    return F.lit(as_of).cast("timestamp_ntz")
+    return F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
 
 
 def parse_start_time(text: Column | str) -> Column:
