@@ -17,7 +17,7 @@ Layout:
   record, summaries, features, skew-safe joins).
 - ``sinks``: counted tables, snapshots, exports, idempotent appends, JDBC.
 - ``ml``: the interest classifier and event clustering.
-- ``streaming``: micro-batch drivers, sliding windows, stateful counts, ingest.
+- ``streaming``: micro-batch runners, sliding windows, stateful counts, ingest.
 - ``plans``: end-to-end jobs over a directory of input tables.
 """
 

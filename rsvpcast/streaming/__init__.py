@@ -1 +1 @@
-"""Structured Streaming jobs: micro-batch drivers, windows, stateful counts and ingest."""
+"""Structured Streaming jobs: micro-batch runners, windows, stateful counts and ingest."""
