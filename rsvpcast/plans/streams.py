@@ -18,7 +18,7 @@ from rsvpcast.operators.decode import decode_requests
 from rsvpcast.plans.consolidate import use_stored_summaries
 from rsvpcast.plans.inputs import TOPIC_TABLES, EventData, table_path
 from rsvpcast.plans.scoring import PREDICTION_SCHEMA, score_batch
-from rsvpcast.plans.store import Store
+from rsvpcast.plans.store import Store, shared_dir
 from rsvpcast.plans.training import ensure_model, saved_mean_age
 from rsvpcast.sinks.files import read_batches, write_batch
 from rsvpcast.sources.topics import TopicSource, read_topic
@@ -157,6 +157,33 @@ def event_attendee_count_stream(spark: SparkSession, source_dir: str) -> DataFra
     return latest_counts(emitted, ["event_id", "attend_type"])
 
 
+# Lookup view -> the key every micro-batch joins it on.
+LOOKUP_KEYS = {
+    "profiles": ["user_id"],
+    "friend_counts": ["user_id"],
+    "history": ["user_id"],
+    "user_event_counts": ["user_id"],
+    "event_rsvps": ["event_id"],
+    "edges": ["user_id"],
+    "status": ["event_id", "attend_user_id"],
+}
+
+
+def prepare_lookups(data: EventData) -> None:
+    """Materialises the scoring lookups once for a long-running stream.
+
+    Each lookup is hash-partitioned by the key micro-batches join it on, with
+    the session's shuffle partition count, and checkpointed to the shared
+    folder. A micro-batch then shuffles only its own requests, and a lost
+    executor re-reads the checkpoint instead of recomputing from the logs.
+    """
+    shared_dir(data.spark)
+    partitions = int(data.spark.conf.get("spark.sql.shuffle.partitions"))
+    for view, keys in LOOKUP_KEYS.items():
+        frame = getattr(data, view).repartition(partitions, *keys).checkpoint()
+        setattr(data, view, frame)
+
+
 def start_scoring_stream(
     spark: SparkSession, source_dir: str, store: Store, source: TopicSource | None = None,
     interval: str | None = DEFAULT_INTERVAL, available_now: bool = False,
@@ -167,10 +194,7 @@ def start_scoring_stream(
     cache = interest.ModelCache(ensure_model(data, store), ttl_seconds)
     use_stored_summaries(data, store)
     mean = saved_mean_age(spark, store)
-    lookups = [data.profiles, data.event_rsvps, data.edges, data.status, data.friend_counts,
-               data.history, data.user_event_counts, data.city_levels, data.country_levels]
-    for df in lookups:
-        df.persist()
+    prepare_lookups(data)
     stream = read_topic(spark, source or topic_source(source_dir, "requests"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:

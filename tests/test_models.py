@@ -79,3 +79,12 @@ def test_elbow_cost_matches_fixed_centre_cost(spark, small_dir):
     assert cost == pytest.approx(brute)
     elbow = {r["k"]: r["cost"] for r in C.kmeans_elbow(vectors, [2, 3], concurrent_fits=2).collect()}
     assert set(elbow) == {2, 3} and all(v >= 0 for v in elbow.values())
+
+
+def test_stream_scoring_equals_batch_scoring(spark, small_dir):
+    from rsvpcast.plans import streams
+
+    batch = scoring.score_requests_batch(spark, small_dir)
+    stream = streams.score_request_stream(spark, small_dir)
+    key = lambda df: sorted((r["user_id"], r["event_id"], r["user_interested"]) for r in df.collect())
+    assert key(stream) == key(batch)
