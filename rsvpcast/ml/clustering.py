@@ -62,41 +62,69 @@ def clustering_cost(vectors: DataFrame, centres: list[list[float]]) -> DataFrame
     ).select("cost", "vectors", F.lit(len(centres)).alias("centres"))
 
 
+ROWS_PER_PARTITION = 100_000
+
+
+def size_partitions(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """``df`` coalesced to about ``rows_per_partition`` rows per partition.
+
+    Iterative fits launch one job per round; on a small input, many
+    near-empty partitions cost more in task overhead than the work itself.
+    Partitions are only merged, never split, so nothing is shuffled.
+    """
+    rows = df.count()
+    wanted = max(1, -(-rows // rows_per_partition))
+    current = df.rdd.getNumPartitions()
+    return df.coalesce(wanted) if wanted < current else df
+
+
+def model_cost(model: KMeansModel, vectors: DataFrame) -> float:
+    """Sum over ``vectors`` of the squared distance to the model's nearest centre.
+
+    The model assigns each vector its nearest centre (vectorised, on the
+    executors); only the distance to that one centre is then computed, against
+    a broadcast table of the model's k centres.
+    """
+    spark = vectors.sparkSession
+    centres = spark.createDataFrame(list(enumerate(centres_of(model))), "prediction int, center array<double>")
+    assigned = model.transform(as_vectors(vectors)).select("words", F.col("prediction").cast("int"))
+    joined = assigned.join(F.broadcast(centres), "prediction")
+    row = joined.agg(F.coalesce(F.sum(squared_distance(F.col("words"), F.col("center"))), F.lit(0.0)).alias("cost"))
+    return float(row.first()["cost"])
+
+
 def kmeans_elbow(
     vectors: DataFrame, ks: list[int], fraction: float = SAMPLE_FRACTION,
     sample_seed: int = SAMPLE_SEED, fit_seed: int = SWEEP_SEED, concurrent_fits: int = 8,
 ) -> DataFrame:
-    """(k, cost): fitted on a sample, cost measured on all vectors in one pass.
+    """(k, cost): fitted on a sample, cost measured on all vectors.
 
-    The fits are independent Spark jobs over the cached sample; up to
-    ``concurrent_fits`` of them are submitted at once so small fits share the
-    cluster instead of queueing.
+    Each k is an independent fit over the cached sample followed by one cost
+    pass over the cached vectors; up to ``concurrent_fits`` of them run at once
+    so small jobs share the cluster instead of queueing.
     """
-    sample = sample_rows(vectors, fraction, sample_seed).persist()
+    spark = vectors.sparkSession
+    drawn = sample_rows(vectors, fraction, sample_seed).persist()
+    sample = drawn
+    data = vectors.persist()
     try:
+        sample = size_partitions(drawn).persist()
+        drawn.unpersist()
         # With fewer distinct sample vectors than k, the best fit has a centre
         # on every distinct vector; k is capped there.
         distinct = sample.select("words").distinct().count()
 
-        def fit(k: int) -> tuple[int, list[list[float]]]:
+        def fit_and_cost(k: int) -> tuple[int, float | None]:
             if distinct == 0:
-                return k, []
-            return k, centres_of(fit_kmeans(sample, min(k, distinct), fit_seed))
+                return k, None
+            return k, model_cost(fit_kmeans(sample, min(k, distinct), fit_seed), data)
 
         with ThreadPoolExecutor(max_workers=max(1, concurrent_fits)) as pool:
-            fitted = dict(pool.map(fit, ks))
+            costs = list(pool.map(fit_and_cost, ks))
     finally:
         sample.unpersist()
-
-    def cost(k: int) -> Column:
-        if not fitted[k]:
-            return F.lit(None).cast("double").alias(f"k{k}")
-        return F.coalesce(F.sum(nearest_distance(F.col("words"), fitted[k])), F.lit(0.0)).alias(f"k{k}")
-
-    sums = [cost(k) for k in ks]
-    row = vectors.agg(*sums)
-    stack = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col(f"k{k}").alias("cost")) for k in ks]))
-    return row.select(stack.alias("s")).select(F.col("s.k").cast("int").alias("k"), "s.cost")
+        data.unpersist()
+    return spark.createDataFrame(costs, "k int, cost double")
 
 
 def assign_clusters(model: KMeansModel, vectors: DataFrame) -> DataFrame:

@@ -77,6 +77,7 @@ def test_elbow_cost_matches_fixed_centre_cost(spark, small_dir):
     for r in vectors.collect():
         brute += min(sum((a - b) ** 2 for a, b in zip(r["words"], c)) for c in cs)
     assert cost == pytest.approx(brute)
+    assert C.model_cost(model, vectors) == pytest.approx(brute)
     elbow = {r["k"]: r["cost"] for r in C.kmeans_elbow(vectors, [2, 3], concurrent_fits=2).collect()}
     assert set(elbow) == {2, 3} and all(v >= 0 for v in elbow.values())
 
