@@ -4,7 +4,6 @@ import math
 
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.sql import functions as F
 
 from rsvpcast.ml import clustering as C
 from rsvpcast.ml.interest import FOREST_PARAMS, ModelCache, predict
