@@ -32,7 +32,12 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="rsvpcast-")
     sc.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
+    try:
+        spark.conf.set("spark.checkpoint.dir", folder)
+    except Exception:
+        # Some sessions refuse core settings at run time; the context's
+        # checkpoint folder set above is what later calls find.
+        pass
     return folder
 
 
