@@ -14,30 +14,33 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-STORE_FOLDER = "rsvpcast-store"
+# Versioned so that a new layout never reads what an older one wrote.
+STORE_FOLDER = "rsvpcast-store-v2"
+
+
+# Optional session setting naming the store's shared folder explicitly.
+STORE_DIR_SETTING = "spark.rsvpcast.store.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set to a fresh local folder only when unset locally."""
+    """The shared folder jobs keep their outputs and checkpoints in.
+
+    In order: the session's ``spark.rsvpcast.store.dir``, its
+    ``spark.checkpoint.dir`` (the cluster's shared folder; stable across
+    restarts), or the context's checkpoint folder. Only a local session with
+    none of them gets a fresh local folder. The context's checkpoint folder is
+    set too when missing, so ``DataFrame.checkpoint()`` writes there.
+    """
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(configured)
-        return configured
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    if not sc.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="rsvpcast-")
-    sc.setCheckpointDir(folder)
-    try:
-        spark.conf.set("spark.checkpoint.dir", folder)
-    except Exception:
-        # Some sessions refuse core settings at run time; the context's
-        # checkpoint folder set above is what later calls find.
-        pass
+    folder = spark.conf.get(STORE_DIR_SETTING, None) or spark.conf.get("spark.checkpoint.dir", None)
+    folder = folder or sc.getCheckpointDir()
+    if not folder:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
+        folder = tempfile.mkdtemp(prefix="rsvpcast-")
+        spark.conf.set(STORE_DIR_SETTING, folder)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
     return folder
 
 

@@ -1,5 +1,6 @@
 import os
 import tempfile
+import uuid
 
 import pytest
 
@@ -13,14 +14,19 @@ def data_root() -> str:
     return root
 
 
+def fresh_checkpoint_dir(session) -> str:
+    """A new folder inside the configured shared checkpoint folder (a temp folder if none is set)."""
+    base = session.conf.get("spark.checkpoint.dir", None)
+    folder = os.path.join(base, f"test-{uuid.uuid4().hex}") if base else tempfile.mkdtemp(prefix="rsvpcast-test-")
+    session.conf.set("spark.rsvpcast.store.dir", folder)
+    return folder
+
+
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "local[4]",
-        shuffle_partitions=8,
-        conf={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="rsvpcast-test-")},
-    )
+    session = build_session("local[4]", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
+    fresh_checkpoint_dir(session)
     yield session
     session.stop()
 
