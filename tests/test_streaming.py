@@ -143,3 +143,19 @@ def test_debug_dump_of_scoring_stages(spark, small_dir):
     features = spark.read.option("header", "true").csv(os.path.join(dumps, "features", "1"))
     predictions = read_batches(spark, store.log("predictions")).count()
     assert features.count() == predictions
+
+
+def test_drain_and_stream_scoring_restart_without_new_messages(spark, small_dir):
+    from rsvpcast.plans import streams
+
+    first = sorted(map(tuple, streams.drain_topic_counts(spark, small_dir).collect()))
+    again = sorted(map(tuple, streams.drain_topic_counts(spark, small_dir).collect()))
+    assert first == again
+    log = spark.read.parquet(os.path.join(small_dir, "topic_requests.parquet"))
+    by_partition = {r["topic_partition"]: r["count"] for r in log.groupBy("topic_partition").count().collect()}
+    assert {r[1]: r[2] for r in first if r[0] == "topic_requests"} == by_partition
+    scored = sorted((r["user_id"], r["event_id"], r["user_interested"])
+                    for r in streams.score_request_stream(spark, small_dir).collect())
+    rescored = sorted((r["user_id"], r["event_id"], r["user_interested"])
+                      for r in streams.score_request_stream(spark, small_dir).collect())
+    assert scored == rescored
