@@ -159,3 +159,39 @@ def test_drain_and_stream_scoring_restart_without_new_messages(spark, small_dir)
     rescored = sorted((r["user_id"], r["event_id"], r["user_interested"])
                       for r in streams.score_request_stream(spark, small_dir).collect())
     assert scored == rescored
+
+
+def test_stream_scoring_equals_batch_scoring_per_micro_batch(spark, small_dir):
+    import datetime as _dt
+
+    from rsvpcast.ml.interest import ModelCache
+    from rsvpcast.operators.decode import decode_requests
+    from rsvpcast.plans.inputs import EventData
+    from rsvpcast.plans.scoring import score_batch
+    from rsvpcast.plans.streams import start_scoring_stream
+    from rsvpcast.plans.training import ensure_model, saved_mean_age
+
+    requests = spark.read.parquet(os.path.join(small_dir, "topic_requests.parquet")).orderBy(
+        "topic_partition", "record_offset").collect()
+    folder = tempfile.mkdtemp(prefix="requests-")
+    chunks = [requests[i::3] for i in range(3)]
+    for n, chunk in enumerate(chunks):
+        spark.createDataFrame([tuple(r) for r in chunk], SCHEMA).coalesce(1).write.parquet(
+            os.path.join(folder, f"part-{n:04d}"))
+    store = Store(tempfile.mkdtemp(prefix="store-"))
+    source = TopicSource("files", path=folder + "/*", max_files_per_trigger=1)
+    q = start_scoring_stream(spark, small_dir, store, source=source, available_now=True)
+    q.awaitTermination()
+    streamed = read_batches(spark, store.log("stream_predictions")).collect()
+
+    data = EventData(spark, small_dir)
+    cache = ModelCache(ensure_model(data, store))
+    expected = []
+    for n, chunk in enumerate(chunks):
+        batch = decode_requests(spark.createDataFrame([tuple(r) for r in chunk], SCHEMA))
+        score_batch(data, store, batch, 1000 + n, cache, saved_mean_age(spark, store),
+                    _dt.datetime(2012, 12, 1), predictions="check")
+    expected = read_batches(spark, store.log("check")).collect()
+    key = lambda rows: sorted((r["user_id"], r["event_id"], r["user_interested"]) for r in rows)
+    assert len({r["batch_id"] for r in streamed}) == 3
+    assert key(streamed) == key(expected)
