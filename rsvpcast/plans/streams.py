@@ -32,12 +32,19 @@ def topic_source(source_dir: str, topic: str) -> TopicSource:
     return TopicSource.files(table_path(source_dir, TOPIC_TABLES[topic]))
 
 
-def run_ingest(spark: SparkSession, source_dir: str, topics: list[str]) -> Store:
-    """Runs the ingest of ``topics`` to the current end of their streams."""
+def run_ingest(spark: SparkSession, source_dir: str, topics: list[str], compact: bool = True) -> Store:
+    """Runs the ingest of ``topics`` to the current end of their streams.
+
+    With ``compact``, each topic's partial counts are then folded into its
+    base snapshot, so later reads do not grow with the number of runs.
+    """
     store = Store.for_source(spark, source_dir)
     queries = [I.start_ingest(spark, topic_source(source_dir, t), t, store) for t in topics]
     for q in queries:
         q.awaitTermination()
+    if compact:
+        for t in topics:
+            I.compact(spark, store, t)
     return store
 
 

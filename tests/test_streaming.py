@@ -195,3 +195,23 @@ def test_stream_scoring_equals_batch_scoring_per_micro_batch(spark, small_dir):
     key = lambda rows: sorted((r["user_id"], r["event_id"], r["user_interested"]) for r in rows)
     assert len({r["batch_id"] for r in streamed}) == 3
     assert key(streamed) == key(expected)
+
+
+def test_compaction_keeps_the_counted_table(spark):
+    folder = tempfile.mkdtemp(prefix="topic-")
+    write_chunks(spark, folder, ATTENDEE_LINES, 4)
+    store = Store(tempfile.mkdtemp(prefix="store-"))
+    assert I.compact(spark, store, "event_attendees") is None
+    want = expected_counts(ATTENDEE_LINES)
+    assert ingest_all(spark, folder, store, per_trigger=1) == want
+    upto = I.compact(spark, store, "event_attendees")
+    assert upto == 2
+    got = {tuple(r) for r in I.counted_table(spark, store, "event_attendees").collect()}
+    assert got == want
+    assert I.compact(spark, store, "event_attendees") == upto
+    more = ["1,a,yes", "4,z,no", "1,a,yes"]
+    write_chunks(spark, folder, more, 1, first=len(ATTENDEE_LINES), prefix="later")
+    assert ingest_all(spark, folder, store, per_trigger=1) == expected_counts(ATTENDEE_LINES + more)
+    assert I.compact(spark, store, "event_attendees") == 5
+    got = {tuple(r) for r in I.counted_table(spark, store, "event_attendees").collect()}
+    assert got == expected_counts(ATTENDEE_LINES + more)
