@@ -41,14 +41,20 @@ def locale_ids(locale: DataFrame) -> DataFrame:
     return locale.groupBy("locale").agg(F.min("locale_id").alias("locale_id"))
 
 
-def user_profile_features(users: DataFrame, locale: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Five profile features per user from the latest profiles, plus the location text."""
+def with_locale_id(users: DataFrame, locale: DataFrame) -> DataFrame:
+    """Adds ``user_locale``: the id of the user's locale name (smallest if several), 0 if unknown."""
     ids = broadcast_if_small(locale_ids(locale))
     joined = users.join(ids, "locale", "left")
+    return joined.withColumn("user_locale", F.coalesce(F.col("locale_id"), F.lit(0))).drop("locale_id")
+
+
+def user_profile_features(users: DataFrame, locale: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Five profile features per user from the latest profiles, plus the location text."""
+    joined = with_locale_id(users, locale)
     return joined.select(
         "user_id",
         "location",
-        F.coalesce(F.col("locale_id"), F.lit(0)).alias("user_locale"),
+        "user_locale",
         P.gender_code("gender").alias("user_gender"),
         T.age("birth_year", as_of).alias("user_age"),
         F.coalesce(P.truncated_number("time_zone"), F.lit(0)).alias("user_time_zone"),
@@ -198,6 +204,12 @@ def with_friend_summary(
     out = pairs.join(counts, ["user_id", "event_id"], "left").fillna(0, subset=count_cols)
     if "user_friend_count" not in out.columns:
         out = pair_friend_counts(out, friend_counts)
+    return friend_percentages(out)
+
+
+def friend_percentages(df: DataFrame) -> DataFrame:
+    """Adds each friend RSVP count times 100 over ``user_friend_count``, as doubles; 0 without friends."""
+    count_cols = [f"user_{flag}_friends_count" for flag in FLAGS]
     shares = [
         F.coalesce(
             F.try_divide(F.col(c).cast("double") * 100, F.col("user_friend_count").cast("double")),
@@ -205,7 +217,7 @@ def with_friend_summary(
         ).alias(c.replace("_count", "_percentage"))
         for c in count_cols
     ]
-    return out.select("*", *shares)
+    return df.select("*", *shares)
 
 
 def with_user_history(pairs: DataFrame, history: DataFrame) -> DataFrame:
@@ -224,6 +236,26 @@ def with_event_counts(pairs: DataFrame, user_event_counts: DataFrame) -> DataFra
     return pairs.join(c, "user_id", "left").fillna(0, subset=["user_had_event_count"])
 
 
+def with_user_profile(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Adds the user's profile features; pairs of users without a profile are dropped."""
+    return pairs.join(profiles, "user_id", "inner")
+
+
+def with_event_rsvp_counts(pairs: DataFrame, event_rsvps: DataFrame, require_all_types: bool = True) -> DataFrame:
+    """Adds the event's user count per RSVP kind.
+
+    By default pairs of events missing from ``event_rsvps`` are dropped (with
+    the default pivot, events lacking any of the four kinds).
+    ``require_all_types=False`` keeps every pair and fills missing counts
+    with 0; pass ``event_rsvp_pivot(triples, require_all_types=False)`` to keep
+    the kinds an incomplete event does have.
+    """
+    if require_all_types:
+        return pairs.join(event_rsvps, "event_id", "inner")
+    cols = [c for c in event_rsvps.columns if c != "event_id"]
+    return pairs.join(event_rsvps, "event_id", "left").fillna(0, subset=cols)
+
+
 def feature_rows(
     pairs: DataFrame,
     profiles: DataFrame,
@@ -254,8 +286,8 @@ def feature_rows(
     # split by adaptive execution's skew-join handling.
     # Joins are grouped by key (event, then user) so consecutive joins reuse
     # the pair side's partitioning instead of shuffling it again.
-    p = pairs.join(event_rsvps, "event_id", "inner")
-    p = p.join(profiles, "user_id", "inner")
+    p = with_event_rsvp_counts(pairs, event_rsvps)
+    p = with_user_profile(p, profiles)
     p = pair_friend_counts(p, friend_counts)
     p = with_user_history(p, history)
     p = with_event_counts(p, user_event_counts)

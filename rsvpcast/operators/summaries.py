@@ -74,8 +74,13 @@ def event_attendee_count(triples: DataFrame) -> DataFrame:
     )
 
 
-def event_rsvp_pivot(triples: DataFrame) -> DataFrame:
-    """Per event with all four RSVP kinds, the distinct users of each kind."""
+def event_rsvp_pivot(triples: DataFrame, require_all_types: bool = True) -> DataFrame:
+    """Per event, the distinct users of each RSVP kind.
+
+    By default only events with all four kinds are kept; with
+    ``require_all_types=False`` every event with any of the kinds is kept and a
+    missing kind counts 0.
+    """
     names = {
         "invited": "event_invited_user_count",
         "attended": "event_attended_user_count",
@@ -87,6 +92,8 @@ def event_rsvp_pivot(triples: DataFrame) -> DataFrame:
         *[F.count_if(F.col("attend_type") == kind).alias(names[flag])
           for kind, flag in schemas.RSVP_KINDS]
     )
+    if not require_all_types:
+        return counts
     cond = None
     for col in names.values():
         cond = (F.col(col) > 0) if cond is None else cond & (F.col(col) > 0)

@@ -50,6 +50,11 @@ def export_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("header", "false").csv(path)
 
 
+def export_features(features: DataFrame, path: str) -> None:
+    """The feature table as headerless comma-separated text, replacing an earlier export."""
+    export_csv(features, path)
+
+
 def debug_dump(df: DataFrame, folder: str | None, stage: str) -> None:
     """When ``folder`` is set, writes a stage as CSV with a header under ``folder/stage``."""
     if folder:
@@ -76,3 +81,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system."""
     return _exists(spark, path)
+
+
+def audit_training_run(spark: SparkSession, features: DataFrame, as_of: dt.datetime, path: str) -> DataFrame:
+    """Appends (time_stamp, train_count) of a run over ``features`` to ``path``; returns the row."""
+    row = audit_row(spark, as_of, features.agg(F.count(F.lit(1)).alias("train_count"))).collect()
+    audit = spark.createDataFrame(row, "time_stamp string, train_count bigint")
+    append_table(audit, path)
+    return audit

@@ -45,3 +45,18 @@ def test_golden_intermediates(spark, golden_dir):
     words = {r["event_id"]: r["common_words"] for r in data.latest_events.collect()}
     assert words["11"] == "0|5"
     assert FT.mean_age(training_feature_rows(data)).first()["mean_age"] == pytest.approx(27.0)
+
+
+def test_zero_filled_event_counts_keep_incomplete_events(spark, golden_dir):
+    from rsvpcast.operators.summaries import event_rsvp_pivot
+
+    data = EventData(spark, golden_dir, as_of=AS_OF)
+    pairs = data.train_rows.select("user_id", "event_id")
+    strict = FT.with_event_rsvp_counts(pairs, data.event_rsvps)
+    partial = event_rsvp_pivot(data.triples, require_all_types=False)
+    loose = FT.with_event_rsvp_counts(pairs, partial, require_all_types=False)
+    assert {(r["user_id"], r["event_id"]) for r in strict.collect()} == {("1", "10"), ("2", "11"), ("3", "10"), ("9", "10")}
+    kept = {(r["user_id"], r["event_id"]): (r["event_invited_user_count"], r["event_attended_user_count"])
+            for r in loose.collect()}
+    assert kept[("1", "12")] == (0, 1) and len(kept) == 5
+    assert event_rsvp_pivot(data.triples).count() == 2 and partial.count() == 3
