@@ -32,19 +32,27 @@ def topic_source(source_dir: str, topic: str) -> TopicSource:
     return TopicSource.files(table_path(source_dir, TOPIC_TABLES[topic]))
 
 
-def run_ingest(spark: SparkSession, source_dir: str, topics: list[str], compact: bool = True) -> Store:
+# Uncompacted micro-batches a topic may accumulate before an ingest run folds them.
+COMPACT_AFTER_BATCHES = 16
+
+
+def run_ingest(
+    spark: SparkSession, source_dir: str, topics: list[str], compact_after: int | None = COMPACT_AFTER_BATCHES,
+) -> Store:
     """Runs the ingest of ``topics`` to the current end of their streams.
 
-    With ``compact``, each topic's partial counts are then folded into its
-    base snapshot, so later reads do not grow with the number of runs.
+    Topics with at least ``compact_after`` partial-count batches since their
+    last compaction are then folded into their base snapshot, so reads do not
+    grow with the number of batches (None turns this off).
     """
     store = Store.for_source(spark, source_dir)
     queries = [I.start_ingest(spark, topic_source(source_dir, t), t, store) for t in topics]
     for q in queries:
         q.awaitTermination()
-    if compact:
+    if compact_after is not None:
         for t in topics:
-            I.compact(spark, store, t)
+            if I.pending_batches(spark, store, t) >= compact_after:
+                I.compact(spark, store, t)
     return store
 
 

@@ -89,3 +89,19 @@ def audit_training_run(spark: SparkSession, features: DataFrame, as_of: dt.datet
     audit = spark.createDataFrame(row, "time_stamp string, train_count bigint")
     append_table(audit, path)
     return audit
+
+
+def batch_ids(spark: SparkSession, path: str) -> list[int]:
+    """Batch ids written under ``path`` by ``write_batch``, from a folder listing."""
+    if not _exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = f"{BATCH_COLUMN}="
+    ids = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            ids.append(int(name[len(prefix):]))
+    return sorted(ids)

@@ -215,3 +215,13 @@ def test_compaction_keeps_the_counted_table(spark):
     assert I.compact(spark, store, "event_attendees") == 5
     got = {tuple(r) for r in I.counted_table(spark, store, "event_attendees").collect()}
     assert got == expected_counts(ATTENDEE_LINES + more)
+
+
+def test_pending_batches_counts_uncompacted_folders(spark):
+    folder = tempfile.mkdtemp(prefix="topic-")
+    write_chunks(spark, folder, ATTENDEE_LINES, 4)
+    store = Store(tempfile.mkdtemp(prefix="store-"))
+    ingest_all(spark, folder, store, per_trigger=1)
+    assert I.pending_batches(spark, store, "event_attendees") == 3
+    I.compact(spark, store, "event_attendees")
+    assert I.pending_batches(spark, store, "event_attendees") == 0
