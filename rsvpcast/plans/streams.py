@@ -230,3 +230,14 @@ def score_request_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     q = start_scoring_stream(spark, source_dir, store, available_now=True)
     q.awaitTermination()
     return read_batches(spark, store.log("stream_predictions"), PREDICTION_SCHEMA).drop("batch_id")
+
+
+def train_update_markers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs the train ingest and returns its new-training-data markers.
+
+    One (time_stamp, done = 0) row per micro-batch that brought at least one
+    accepted training row; a scheduler watching this table knows when a new
+    training run is due.
+    """
+    store = run_ingest(spark, source_dir, ["train"])
+    return I.train_markers(spark, store)

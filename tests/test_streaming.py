@@ -225,3 +225,16 @@ def test_pending_batches_counts_uncompacted_folders(spark):
     assert I.pending_batches(spark, store, "event_attendees") == 3
     I.compact(spark, store, "event_attendees")
     assert I.pending_batches(spark, store, "event_attendees") == 0
+
+
+def test_train_markers_one_per_non_empty_batch(spark):
+    folder = tempfile.mkdtemp(prefix="topic-")
+    # made-up training lines: two files with accepted rows, one with only a short line
+    write_chunks(spark, folder, ["1,10,0,2012-10-30 10:00:00,1", "2,11,1,bad,0"], 2)
+    write_chunks(spark, folder, ["short"], 1, first=2, prefix="q")
+    write_chunks(spark, folder, ["3,12,0,2012-10-31 09:00:00,0"], 1, first=3, prefix="r")
+    store = Store(tempfile.mkdtemp(prefix="store-"))
+    q = I.start_ingest(spark, TopicSource("files", path=folder + "/*", max_files_per_trigger=1), "train", store)
+    q.awaitTermination()
+    markers = I.train_markers(spark, store).collect()
+    assert len(markers) == 2 and all(m["done"] == 0 for m in markers)
