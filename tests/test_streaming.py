@@ -238,3 +238,19 @@ def test_train_markers_one_per_non_empty_batch(spark):
     q.awaitTermination()
     markers = I.train_markers(spark, store).collect()
     assert len(markers) == 2 and all(m["done"] == 0 for m in markers)
+
+
+def test_continuous_scoring_stream_processes_pending_requests(spark, small_dir):
+    from rsvpcast.plans import scoring
+    from rsvpcast.plans.streams import start_scoring_stream
+
+    store = Store(tempfile.mkdtemp(prefix="store-"))
+    q = start_scoring_stream(spark, small_dir, store, interval="1 second")
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    streamed = read_batches(spark, store.log("stream_predictions")).collect()
+    batch = scoring.score_requests_batch(spark, small_dir).collect()
+    key = lambda rows: sorted((r["user_id"], r["event_id"]) for r in rows)
+    assert key(streamed) == key(batch)
