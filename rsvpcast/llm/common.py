@@ -54,3 +54,15 @@ def bounded_sample(rows: DataFrame, size: int, strata: str | None = None, key: s
         groups.append(F.col(strata).alias("stratum"))
     picks = [r["pick"] for r in rows.groupBy(*groups).agg(F.min(mark).alias("pick")).collect()]
     return rows.filter(mark.isin(picks)) if picks else rows.limit(0)
+
+
+def prefiltered(rows: DataFrame, rows_hash: Column, wanted: DataFrame, wanted_hash: Column, bits: int = 20) -> DataFrame:
+    """``rows`` without most of those whose hash is not in ``wanted``.
+
+    Only the low ``bits`` bits of the wanted hashes are broadcast, so at most
+    2^``bits`` numbers, whatever the size of ``wanted``. An exact join on the
+    full key has to follow; it then shuffles only what is left.
+    """
+    mask = F.lit((1 << bits) - 1).cast("long")
+    low = wanted.select(wanted_hash.bitwiseAND(mask).alias("_low")).distinct()
+    return rows.join(F.broadcast(low), rows_hash.bitwiseAND(mask) == F.col("_low"), "left_semi")

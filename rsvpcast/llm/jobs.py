@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rsvpcast.llm import language, simhash, toxicity
+from rsvpcast.llm import contamination, language, privacy, simhash, toxicity
 from rsvpcast.llm.common import fold, read_table
 
 
@@ -39,3 +39,19 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(read_table(spark, source_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that contain passages of benchmark items, with the items."""
+    found = contamination.find_benchmark_passages(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
+    return found.select("doc_id", F.col("items").alias("item_ids"), "overlap")
+
+
+def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data of every document: counts, positions and a digest of them."""
+    found = privacy.find_personal_data(read_table(spark, source_dir, "documents").select("doc_id", "text"))
+    base = F.filter("personal", lambda s: s["kind"] < privacy.KINDS.index("term"))
+    counts = [F.size(F.filter("personal", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+              for k, kind in enumerate(privacy.KINDS[:-1])]
+    return found.select("doc_id", "personal").select(
+        "doc_id", *counts, F.sha2(privacy.span_list(base), 256).alias("base_sha256"), privacy.span_list(F.col("personal")).alias("spans"))
