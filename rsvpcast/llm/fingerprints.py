@@ -16,8 +16,10 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A paragraph ends with its line; sentences of a line count on their own.
-PARAGRAPH_END = r"\s*\n\s*|(?<=[.!?])\s+"
+# A paragraph ends with its line, or after a sentence whose last letter is a vowel.
+# The second rule divides texts that have few lines; like the first it depends only
+# on the text at the cut, so an edit leaves the other paragraphs as they are.
+PARAGRAPH_END = r"\s*\n\s*|(?<=[aeiou][.!?])\s+"
 # Each digest has one cell in each of three parts of a table.
 PARTS = 3
 # Cells per part: of a fingerprint, and of the tables tried one after another.
@@ -26,7 +28,7 @@ TABLE_CELLS = (8, 32, 128)
 # Differing digests that one table should have to tell apart; texts with more
 # paragraphs use several tables.
 TABLE_LOAD = 12
-ROUNDS = 12
+TURNS = 4
 
 
 def paragraph_digests(text: Column) -> Column:
@@ -40,22 +42,25 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def cell_of(digest: Column, part: Column, cells: int) -> Column:
-    """The cell of a digest in a part: twenty of its bits."""
-    return F.pmod(F.call_function("shiftright", digest, part * 20), F.lit(cells)).cast("int")
+def cell_of(digest: Column, part: int, cells: int) -> Column:
+    """The cell of a digest in a part: seven bits of its own for each part."""
+    return F.pmod(F.shiftright(digest, 7 * part), F.lit(cells)).cast("int")
 
 
-def table(digests: Column, cells: int) -> Column:
-    """The cells (n, sum, proof) of a table over an array of digests."""
+def table(digests: Column, cells: int) -> list[Column]:
+    """The parts of a table over an array of digests, each an array of cells (n, sum, proof)."""
     empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("sum"), F.lit(0).cast("long").alias("proof"))
 
-    def cell(i: Column) -> Column:
-        part = F.floor(i / cells).cast("int")
-        held = F.filter(digests, lambda d: cell_of(d, part, cells) == i % cells)
-        return F.aggregate(held, empty, lambda c, d: F.struct(
-            (c["n"] + 1).alias("n"), c["sum"].bitwiseXOR(d).alias("sum"), c["proof"].bitwiseXOR(F.xxhash64(d)).alias("proof")))
+    def add(cell: Column, placed: Column) -> Column:
+        return F.struct((cell["n"] + 1).alias("n"), cell["sum"].bitwiseXOR(placed["d"]).alias("sum"),
+                        cell["proof"].bitwiseXOR(placed["proof"]).alias("proof"))
 
-    return F.transform(F.sequence(F.lit(0), F.lit(PARTS * cells - 1)), cell)
+    def part(number: int) -> Column:
+        placed = F.transform(digests, lambda d: F.struct(cell_of(d, number, cells).alias("at"), d.alias("d"), F.xxhash64(d).alias("proof")))
+        return bound(placed, lambda all_: F.transform(
+            F.sequence(F.lit(0), F.lit(cells - 1)), lambda i: F.aggregate(F.filter(all_, lambda p: p["at"] == i), empty, add)))
+
+    return [part(number) for number in range(PARTS)]
 
 
 def minus(a: Column, b: Column) -> Column:
@@ -65,31 +70,38 @@ def minus(a: Column, b: Column) -> Column:
 def recovered(left: Column, right: Column, cells: int) -> Column:
     """Number of differing digests that peeling recovers; null when cells remain.
 
-    Each round peels one part, in which every digest has only one cell.
+    Parts are peeled in turn, because a digest has only one cell in each.
     """
-    difference = F.zip_with(table(left, cells), table(right, cells), minus)
-    start = F.struct(difference.alias("cells"), F.lit(0).alias("found"))
+    names = [f"part{number}" for number in range(PARTS)]
+    parts = [F.zip_with(a, b, minus).alias(name) for a, b, name in zip(table(left, cells), table(right, cells), names)]
 
-    def peel(state: Column, turn: Column) -> Column:
-        part = turn % PARTS
-        alone = F.filter(F.slice(state["cells"], part * cells + 1, F.lit(cells)),
-                         lambda c: (F.abs(c["n"]) == 1) & (c["proof"] == F.xxhash64(c["sum"])))
+    def peel(state: Column, number: int) -> Column:
+        alone = F.filter(state[names[number]], lambda c: (F.abs(c["n"]) == 1) & (c["proof"] == F.xxhash64(c["sum"])))
 
         def without(known: Column) -> Column:
-            def cell(c: Column, i: Column) -> Column:
-                here = F.floor(i / cells).cast("int")
-                return F.aggregate(F.filter(known, lambda k: cell_of(k["sum"], here, cells) == i % cells), c, minus)
+            def rest(other: int) -> Column:
+                placed = F.transform(known, lambda k: F.struct(cell_of(k["sum"], other, cells).alias("at"), k.alias("cell")))
+                return bound(placed, lambda all_: F.transform(state[names[other]], lambda c, i: F.aggregate(
+                    F.filter(all_, lambda p: p["at"] == i), c, lambda cell, p: minus(cell, p["cell"]))))
 
-            rest = F.when(F.size(known) > 0, F.transform(state["cells"], cell)).otherwise(state["cells"])
-            return F.struct(rest.alias("cells"), (state["found"] + F.size(known)).alias("found"))
+            return F.when(F.size(known) == 0, state).otherwise(
+                F.struct(*(rest(other).alias(names[other]) for other in range(PARTS)), (state["found"] + F.size(known)).alias("found")))
 
         return bound(alone, without)
 
+    def turn(state: Column, _: Column) -> Column:
+        def after(number: int, now: Column) -> Column:
+            peeled = peel(now, number)
+            return peeled if number == PARTS - 1 else bound(peeled, lambda next_: after(number + 1, next_))
+
+        return after(0, state)
+
     def finish(state: Column) -> Column:
-        left_over = F.exists(state["cells"], lambda c: (c["n"] != 0) | (c["sum"] != 0))
+        left_over = F.exists(state[names[0]], lambda c: (c["n"] != 0) | (c["sum"] != 0))
         return F.when(~left_over, state["found"])
 
-    return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), start, peel, finish)
+    start = F.struct(*parts, F.lit(0).alias("found"))
+    return F.aggregate(F.sequence(F.lit(0), F.lit(TURNS - 1)), start, turn, finish)
 
 
 def differing(left: Column, right: Column) -> Column:
@@ -103,7 +115,7 @@ def differing(left: Column, right: Column) -> Column:
 
     def one(i: Column) -> Column:
         def dealt(digests: Column) -> Column:
-            return F.filter(digests, lambda d: F.pmod(F.xxhash64(d), tables) == i)
+            return F.filter(digests, lambda d: F.pmod(F.shiftright(d, 21), tables) == i)
 
         def attempts(pair: Column) -> Column:
             a, b = pair["a"], pair["b"]
@@ -118,7 +130,7 @@ def differing(left: Column, right: Column) -> Column:
 
 def fingerprint(digests: Column) -> Column:
     """The smallest table as hexadecimal text; equal texts have equal ones."""
-    return F.array_join(F.transform(table(digests, FINGERPRINT_CELLS), lambda c: F.lower(F.concat(F.hex(c["n"]), F.lit("."), F.hex(c["sum"])))), "-")
+    return F.array_join(F.transform(F.concat(*table(digests, FINGERPRINT_CELLS)), lambda c: F.lower(F.concat(F.hex(c["n"]), F.lit("."), F.hex(c["sum"])))), "-")
 
 
 def likeness(left: Column, right: Column) -> Column:
