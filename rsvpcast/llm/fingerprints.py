@@ -111,21 +111,21 @@ def differing(left: Column, right: Column) -> Column:
     cannot be peeled is replaced by a larger one, and the largest by a direct
     comparison of its few digests.
     """
-    tables = F.ceil((F.size(left) + F.size(right)) / TABLE_LOAD).cast("int")
+    needed = F.greatest(F.ceil((F.size(left) + F.size(right)) / TABLE_LOAD), F.lit(1)).cast("int")
 
-    def one(i: Column) -> Column:
-        def dealt(digests: Column) -> Column:
-            return F.filter(digests, lambda d: F.pmod(F.shiftright(d, 21), tables) == i)
+    def attempts(pair: Column) -> Column:
+        a, b = pair["a"], pair["b"]
+        direct = F.size(F.array_except(a, b)) + F.size(F.array_except(b, a))
+        return F.coalesce(*(recovered(a, b, cells) for cells in TABLE_CELLS), direct)
 
-        def attempts(pair: Column) -> Column:
-            a, b = pair["a"], pair["b"]
-            direct = F.size(F.array_except(a, b)) + F.size(F.array_except(b, a))
-            return F.coalesce(*(recovered(a, b, cells) for cells in TABLE_CELLS), direct)
+    def count(tables: Column) -> Column:
+        def dealt(digests: Column, i: Column) -> Column:
+            return F.filter(digests, lambda d: F.pmod(F.shiftright(d, 21), tables) == i)
 
-        return bound(F.struct(dealt(left).alias("a"), dealt(right).alias("b")), attempts)
+        pairs = F.transform(F.sequence(F.lit(0), tables - 1), lambda i: F.struct(dealt(left, i).alias("a"), dealt(right, i).alias("b")))
+        return F.aggregate(F.transform(pairs, attempts), F.lit(0), lambda x, y: x + y)
 
-    counts = F.transform(F.sequence(F.lit(0), F.greatest(tables, F.lit(1)) - 1), one)
-    return F.when(left == right, 0).otherwise(F.aggregate(counts, F.lit(0), lambda a, b: a + b))
+    return F.when(left == right, 0).otherwise(bound(needed, count))
 
 
 def fingerprint(digests: Column) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rsvpcast.llm import contamination, language, privacy, simhash, toxicity
+from rsvpcast.llm import contamination, language, pieces, privacy, simhash, tokens, toxicity
 from rsvpcast.llm.common import fold, read_table
 
 
@@ -55,3 +55,20 @@ def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
               for k, kind in enumerate(privacy.KINDS[:-1])]
     return found.select("doc_id", "personal").select(
         "doc_id", *counts, F.sha2(privacy.span_list(base), 256).alias("base_sha256"), privacy.span_list(F.col("personal")).alias("spans"))
+
+
+def document_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether decoding restores its text."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    model = pieces.model_file()
+    coded = pieces.decode_pieces(pieces.encode_pieces(docs, model), model)
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids",
+                        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+
+
+def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tokens of every document, of each of its lines, and those that cross a line's end."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    counted = tokens.count_section_tokens(docs, tokens.rank_file())
+    return counted.select("doc_id", F.col("counts.tokens").alias("n_tokens"), F.col("counts.parts").alias("line_tokens"),
+                          F.col("counts.crossing").alias("n_crossing"))
