@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rsvpcast.llm import contamination, language, pieces, privacy, simhash, tokens, toxicity
+from rsvpcast.llm import contamination, language, likelihood, pieces, privacy, simhash, tokens, toxicity
 from rsvpcast.llm.common import fold, read_table
 
 
@@ -72,3 +72,11 @@ def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     counted = tokens.count_section_tokens(docs, tokens.rank_file())
     return counted.select("doc_id", F.col("counts.tokens").alias("n_tokens"), F.col("counts.parts").alias("line_tokens"),
                           F.col("counts.crossing").alias("n_crossing"))
+
+
+def document_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log-probability of every document, learned from nine of ten folds."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    held_out = fold("doc_id", 10) == 0
+    scored = likelihood.score_texts(docs, docs.filter(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "likelihood.*")

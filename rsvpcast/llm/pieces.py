@@ -14,7 +14,6 @@ Where a word starts at a cut no piece lies across it, and there is one state.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -28,12 +27,10 @@ from pyspark.sql import functions as F
 from rsvpcast.llm.common import saved
 
 SPACE = "▁"
-# A word with the spaces before it. No piece reaches from one into the next.
-UNIT = re.compile(f"{SPACE}+[^{SPACE}]*")
 CHUNK = 1 << 15
 # How far a cut may move to a place with fewer states.
 REACH = 64
-MEMO = 200_000
+# The state at a cut where a word starts: no piece lies across it.
 FREE = (0, 0)
 
 
@@ -44,11 +41,10 @@ def model_file(path: str | None = None) -> bytes:
 
 
 class Codec:
-    """A byte-pair SentencePiece model with a memo of encoded words."""
+    """A byte-pair SentencePiece model and the lengths of its pieces."""
 
     def __init__(self, model: bytes):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.known = {SPACE: [self.model.piece_to_id(SPACE)]}
         self.pieces = {self.model.id_to_piece(i) for i in range(self.model.vocab_size()) if not self.model.is_byte(i) and not self.model.is_control(i)}
         self.longest = max(map(len, self.pieces))
         # Characters that a piece completes or starts: the first byte of a character stands for all of it.
@@ -61,17 +57,6 @@ class Codec:
             return int(int(self.model.id_to_piece(piece)[3:5], 16) & 0xC0 != 0x80)
         return len(self.model.id_to_piece(piece))
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of whole texts; every distinct word is encoded once."""
-        units = [UNIT.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        new = list(set(chain.from_iterable(units)) - self.known.keys())
-        # The model itself puts one space in front.
-        encoded = dict(zip(new, self.model.encode([u[1:] for u in new], num_threads=1)))
-        if len(self.known) < MEMO:  # frequent words come early, so they are among those kept
-            self.known.update(encoded)
-        words = self.known | encoded
-        return [np.fromiter(chain.from_iterable(map(words.__getitem__, u)), dtype=np.int32) for u in units]
-
     def spell(self, text: str) -> tuple[list[int], list[int]]:
         """Ids and end positions of a part of a prepared text, without a space put in front."""
         # No piece holds a line break, so nothing merges with the one put in front.
@@ -198,7 +183,9 @@ def encode_long(texts: DataFrame, model: bytes, size: int) -> DataFrame:
                    for body, n, entry, leave in zip(b["body"], b["size"], b["entry"], b["leave"])]
             yield pd.DataFrame({"text_key": b["text_key"], "n": b["n"], "ids": ids})
 
-    chunks = saved(texts.mapInPandas(split, CHUNKS), "chunks")
+    # Long texts are few bytes but much work, so their tasks must not be merged.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = saved(texts.repartition(tasks, "text_key").mapInPandas(split, CHUNKS), "chunks")
     chosen = chunks.mapInPandas(matrices, "text_key binary, n int, starts array<int>, matrix array<double>")
     chosen = chosen.groupBy("text_key").applyInPandas(choose, "text_key binary, n int, entry array<int>, leave array<int>")
     joined = chunks.select("text_key", "n", "body", "size").join(chosen, ["text_key", "n"])
@@ -216,16 +203,16 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", into: str =
 
     @F.pandas_udf("array<int>")
     def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series([ids for start in range(0, len(texts), 1000)
-                          for ids in codec(model).encode([t or "" for t in texts[start:start + 1000]])], dtype=object)
+        return pd.Series(codec(model).model.encode([t or "" for t in texts], num_threads=1), dtype=object)
 
+    # Called non-deterministic only so that Spark never encodes a text twice.
     docs = docs.drop(into)
     long = F.coalesce(F.length(text) > chunk, F.lit(False))
     key = F.unhex(F.sha2(F.col(text), 256))
     whole = docs.filter(long)
     distinct = whole.select(key.alias("text_key"), F.col(text).alias("text")).dropDuplicates(["text_key"])
     encoded = encode_long(distinct, model, chunk).select(F.col("text_key").alias("_key"), F.col("ids").alias(into))
-    short = docs.filter(~long).withColumn(into, encode(F.col(text)))
+    short = docs.filter(~long).withColumn(into, encode.asNondeterministic()(F.col(text)))
     return short.unionByName(whole.join(encoded, key == F.col("_key")).drop("_key"))
 
 
