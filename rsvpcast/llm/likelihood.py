@@ -64,7 +64,7 @@ class WordClasses:
         memo = self.memo
         if len(memo) > 500_000:
             memo.clear()
-        for word in set(text_words) - memo.keys():
+        for word in (w for w in set(text_words) if w not in memo):
             memo[word] = self.known.get(self.unit(word), 0)
         return np.fromiter(map(memo.__getitem__, text_words), dtype=np.int64, count=len(text_words))
 
