@@ -50,6 +50,23 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select(F.col(text).alias("text")).mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def common_words(counts: DataFrame) -> dict[str, int]:
+    """The most frequent words with their counts, at most ``COMMON``.
+
+    A histogram of the counts' magnitudes gives the least count to collect, so no
+    task sends more than its share.
+    """
+    magnitude = F.floor(F.log2("n") * 8).cast("int")
+    sizes = {r[0]: r[1] for r in counts.groupBy(magnitude).count().collect()}
+    kept, least = 0, None
+    for level in sorted(sizes, reverse=True):
+        kept += sizes[level]
+        if kept > COMMON:
+            break
+        least = level
+    return {} if least is None else {r["word"]: r["n"] for r in counts.filter(magnitude >= least).collect()}
+
+
 @dataclass
 class WordClasses:
     """Classes by word for frequent words and by ending for all others."""
@@ -211,9 +228,9 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", key: s
     counts = saved(count_words(training, text), "word-counts")
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     n_train, n_words = int(totals[0]), int(totals[1])
-    common = {r["word"]: r["n"] for r in counts.orderBy(F.desc("n"), "word").limit(COMMON).collect()}
+    common = common_words(counts)
     texts = [words(r[0]) for r in bounded_sample(training, sample, key=key).select(text).collect()]
-    classes = learn_classes(texts, [w for w in list(common)[:FREQUENT] if w != END])
+    classes = learn_classes(texts, [w for w in sorted(common, key=lambda w: (-common[w], w))[:FREQUENT] if w != END])
     network = GatedNetwork()
     if texts:
         network.train(np.concatenate([classes.of(t) for t in texts]))
