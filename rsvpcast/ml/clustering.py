@@ -62,22 +62,6 @@ def clustering_cost(vectors: DataFrame, centres: list[list[float]]) -> DataFrame
     ).select("cost", "vectors", F.lit(len(centres)).alias("centres"))
 
 
-ROWS_PER_PARTITION = 100_000
-
-
-def size_partitions(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """``df`` coalesced to about ``rows_per_partition`` rows per partition.
-
-    Iterative fits launch one job per round; on a small input, many
-    near-empty partitions cost more in task overhead than the work itself.
-    Partitions are only merged, never split, so nothing is shuffled.
-    """
-    rows = df.count()
-    wanted = max(1, -(-rows // rows_per_partition))
-    current = df.rdd.getNumPartitions()
-    return df.coalesce(wanted) if wanted < current else df
-
-
 def model_cost(model: KMeansModel, vectors: DataFrame) -> float:
     """Sum over ``vectors`` of the squared distance to the model's nearest centre.
 
@@ -104,20 +88,14 @@ def kmeans_elbow(
     so small jobs share the cluster instead of queueing.
     """
     spark = vectors.sparkSession
-    drawn = sample_rows(vectors, fraction, sample_seed).persist()
-    sample = drawn
+    sample = sample_rows(vectors, fraction, sample_seed).persist()
     data = vectors.persist()
     try:
-        sample = size_partitions(drawn).persist()
-        drawn.unpersist()
-        # With fewer distinct sample vectors than k, the best fit has a centre
-        # on every distinct vector; k is capped there.
-        distinct = sample.select("words").distinct().count()
+        empty = sample.isEmpty()
 
         def fit_and_cost(k: int) -> tuple[int, float | None]:
-            if distinct == 0:
-                return k, None
-            return k, model_cost(fit_kmeans(sample, min(k, distinct), fit_seed), data)
+            # No clustering can be fitted on an empty sample.
+            return k, None if empty else model_cost(fit_kmeans(sample, k, fit_seed), data)
 
         with ThreadPoolExecutor(max_workers=max(1, concurrent_fits)) as pool:
             costs = list(pool.map(fit_and_cost, ks))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from rsvpcast import schemas
 from rsvpcast.functions import profile as P
 from rsvpcast.functions import times as T
-from rsvpcast.operators.lookup import bounded_broadcast, broadcast_if_small
+from rsvpcast.operators.lookup import bounded_broadcast
 from rsvpcast.operators.skew import skew_safe_join
 
 FLAGS = schemas.RSVP_FLAGS
@@ -43,7 +43,7 @@ def locale_ids(locale: DataFrame) -> DataFrame:
 
 def with_locale_id(users: DataFrame, locale: DataFrame) -> DataFrame:
     """Adds ``user_locale``: the id of the user's locale name (smallest if several), 0 if unknown."""
-    ids = broadcast_if_small(locale_ids(locale))
+    ids = locale_ids(locale)
     joined = users.join(ids, "locale", "left")
     return joined.withColumn("user_locale", F.coalesce(F.col("locale_id"), F.lit(0))).drop("locale_id")
 

@@ -1,9 +1,7 @@
 """Joins against small lookup tables.
 
-A broadcast hint is only safe for a side whose size is known. Tables that are
-small by construction (a top-n list, a single aggregate row) are hinted
-directly; a lookup whose size comes from the data is counted first, with a
-capped count, and joined by shuffle beyond the limit.
+Only tables that are small by construction (a top-n list, a single aggregate row)
+get a broadcast hint; for all others Spark chooses the join by measured size.
 """
 
 from __future__ import annotations
@@ -11,15 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows, else unchanged."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def bounded_broadcast(df: DataFrame) -> DataFrame:
     """Broadcast hint for a side whose row count is bounded by its construction."""

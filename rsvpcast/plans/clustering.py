@@ -29,8 +29,10 @@ def event_word_vectors_frame(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def final_model(spark: SparkSession, source_dir: str, k: int = C.DEFAULT_K, seed: int = C.FINAL_SEED) -> KMeansModel:
-    """The saved final fit, fitting and saving it first when absent."""
-    path = Store.for_source(spark, source_dir).model(f"kmeans_k{k}_seed{seed}")
+    """The final fit over the current events, fitted and saved when they have changed."""
+    messages = EventData(spark, source_dir).log("events")
+    state = messages.agg(F.count("*"), F.expr("bit_xor(xxhash64(topic_partition, record_offset, arrived_at))")).first()
+    path = Store.for_source(spark, source_dir).model(f"kmeans_k{k}_seed{seed}_{state[0]}_{state[1] or 0}")
     if exists(spark, path):
         return KMeansModel.load(path)
     vectors = _vectors(spark, source_dir).persist()

@@ -56,7 +56,9 @@ class Store:
 
     @classmethod
     def for_source(cls, spark: SparkSession, source_dir: str) -> "Store":
-        digest = hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:16]
+        # A path with a scheme (s3a://...) is absolute already.
+        source = source_dir.rstrip("/") if "://" in source_dir else os.path.abspath(source_dir)
+        digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
         return cls(f"{shared_dir(spark)}/{STORE_FOLDER}/{digest}")
 
     def path(self, *parts: str) -> str:

@@ -88,3 +88,21 @@ def test_stream_scoring_equals_batch_scoring(spark, small_dir):
     stream = streams.score_request_stream(spark, small_dir)
     key = lambda df: sorted((r["user_id"], r["event_id"], r["user_interested"]) for r in df.collect())
     assert key(stream) == key(batch)
+
+
+def test_elbow_over_one_distinct_vector(spark):
+    vectors = spark.createDataFrame([(str(i), [1.0, 2.0]) for i in range(50)], "event_id string, words array<double>")
+    assert [r["cost"] for r in C.kmeans_elbow(vectors, [2, 5], fraction=0.5).collect()] == [0.0, 0.0]
+
+
+def test_labels_other_than_one_train_as_not_interested(spark):
+    from pyspark.sql import functions as F
+
+    from rsvpcast import schemas
+    from rsvpcast.ml import interest
+
+    rows = spark.range(200).select(
+        F.element_at(F.array(*map(F.lit, [1, 0, -1, 2, 500])), (F.col("id") % 5 + 1).cast("int")).alias(schemas.LABEL_COLUMN),
+        *((F.col("id") % 5).cast("double").alias(c) for c in schemas.FEATURE_COLUMNS))
+    found = interest.predict(interest.train_interest_model(rows, numTrees=3), rows)
+    assert {r[0] for r in found.select("prediction").distinct().collect()} == {0, 1}

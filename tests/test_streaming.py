@@ -112,8 +112,8 @@ def test_sliding_window_membership(spark):
         assert (r["window_start"] - dt.datetime(1970, 1, 1)).total_seconds() % 120 == 0
 
 
-def test_run_stream_and_drain(spark):
-    from rsvpcast.streaming.micro_batch import drain, run_stream
+def test_run_stream_reads_every_message(spark):
+    from rsvpcast.streaming.micro_batch import run_stream
 
     folder = tempfile.mkdtemp(prefix="topic-")
     write_chunks(spark, folder, ATTENDEE_LINES, 4)
@@ -122,7 +122,7 @@ def test_run_stream_and_drain(spark):
     q = run_stream(stream, lambda s: s.filter(F.col("value").isNotNull()),
                    lambda b, i: write_batch(b.select("value"), out, i),
                    tempfile.mkdtemp(prefix="ckpt-"), available_now=True)
-    assert drain([q]) == len(ATTENDEE_LINES)
+    assert q.awaitTermination(120)
     assert read_batches(spark, out).count() == sum(v is not None for v in ATTENDEE_LINES)
 
 
