@@ -3,141 +3,130 @@
 A fingerprint is an invertible Bloom lookup table of the text's paragraph
 digests. Subtracting the tables of two versions cancels what they share. Cells
 that then hold one digest give it away; removing it from its other cells
-uncovers further ones until all differing digests are recovered. When a table
-is too small for that, a larger one is tried.
+uncovers further ones until all differing digests are recovered. Where cells
+remain, a larger table is tried.
 
-Everything here is DataFrame expressions on one row, without shuffles.
+Tables that are compared exist as one row per cell in use, so peeling is a chain
+of aggregations that keep one partitioning, and a text may have any number of
+paragraphs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rsvpcast.llm.common import saved
+
 # A paragraph ends with its line, or after a sentence whose last letter is a vowel.
 # The second rule divides texts that have few lines; like the first it depends only
 # on the text at the cut, so an edit leaves the other paragraphs as they are.
-PARAGRAPH_END = r"\s*\n\s*|(?<=[aeiou][.!?])\s+"
+PARAGRAPH_END = r"\n|(?<=[aeiou][.!?])\s"
+BLANKS = " \t\r\n\f\x0b"
 # Each digest has one cell in each of three parts of a table.
 PARTS = 3
-# Cells per part: of a fingerprint, and of the tables tried one after another.
+# Cells per part of the table that is shown as a text's fingerprint.
 FINGERPRINT_CELLS = 3
-TABLE_CELLS = (8, 32, 128)
-# Differing digests that one table should have to tell apart; texts with more
-# paragraphs use several tables.
-TABLE_LOAD = 12
-TURNS = 4
+# How often each part is peeled before a larger table is tried, and how much larger.
+TURNS = 2
+GROWTH = 4
+
+PAIR = ["_row", "pair"]
+CELL = [*PAIR, "width", "part", "at"]
 
 
 def paragraph_digests(text: Column) -> Column:
     """Distinct 64-bit digests of the paragraphs of a text, sorted; empty for null."""
-    parts = F.split(F.coalesce(text, F.lit("")), PARAGRAPH_END, -1)
+    parts = F.transform(F.split(F.coalesce(text, F.lit("")), PARAGRAPH_END, -1), lambda p: F.btrim(p, F.lit(BLANKS)))
     return F.sort_array(F.array_distinct(F.transform(F.array_remove(parts, ""), lambda p: F.xxhash64(p))))
 
 
-def bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
-def cell_of(digest: Column, part: int, cells: int) -> Column:
-    """The cell of a digest in a part: seven bits of its own for each part."""
-    return F.pmod(F.shiftright(digest, 7 * part), F.lit(cells)).cast("int")
-
-
-def table(digests: Column, cells: int) -> list[Column]:
-    """The parts of a table over an array of digests, each an array of cells (n, sum, proof)."""
-    empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("sum"), F.lit(0).cast("long").alias("proof"))
-
-    def add(cell: Column, placed: Column) -> Column:
-        return F.struct((cell["n"] + 1).alias("n"), cell["sum"].bitwiseXOR(placed["d"]).alias("sum"),
-                        cell["proof"].bitwiseXOR(placed["proof"]).alias("proof"))
-
-    def part(number: int) -> Column:
-        placed = F.transform(digests, lambda d: F.struct(cell_of(d, number, cells).alias("at"), d.alias("d"), F.xxhash64(d).alias("proof")))
-        return bound(placed, lambda all_: F.transform(
-            F.sequence(F.lit(0), F.lit(cells - 1)), lambda i: F.aggregate(F.filter(all_, lambda p: p["at"] == i), empty, add)))
-
-    return [part(number) for number in range(PARTS)]
-
-
-def minus(a: Column, b: Column) -> Column:
-    return F.struct((a["n"] - b["n"]).alias("n"), a["sum"].bitwiseXOR(b["sum"]).alias("sum"), a["proof"].bitwiseXOR(b["proof"]).alias("proof"))
-
-
-def recovered(left: Column, right: Column, cells: int) -> Column:
-    """Number of differing digests that peeling recovers; null when cells remain.
+def cell_of(digest: Column, part: int, width: Column, attempt: int = 0) -> Column:
+    """The cell of a digest in a part of ``width`` cells; other cells in each attempt."""
+    return F.pmod(F.xxhash64(digest, F.lit(attempt * PARTS + part)), width)
 
-    Parts are peeled in turn, because a digest has only one cell in each.
-    """
-    names = [f"part{number}" for number in range(PARTS)]
-    parts = [F.zip_with(a, b, minus).alias(name) for a, b, name in zip(table(left, cells), table(right, cells), names)]
-
-    def peel(state: Column, number: int) -> Column:
-        alone = F.filter(state[names[number]], lambda c: (F.abs(c["n"]) == 1) & (c["proof"] == F.xxhash64(c["sum"])))
 
-        def without(known: Column) -> Column:
-            def rest(other: int) -> Column:
-                placed = F.transform(known, lambda k: F.struct(cell_of(k["sum"], other, cells).alias("at"), k.alias("cell")))
-                return bound(placed, lambda all_: F.transform(state[names[other]], lambda c, i: F.aggregate(
-                    F.filter(all_, lambda p: p["at"] == i), c, lambda cell, p: minus(cell, p["cell"]))))
-
-            return F.when(F.size(known) == 0, state).otherwise(
-                F.struct(*(rest(other).alias(names[other]) for other in range(PARTS)), (state["found"] + F.size(known)).alias("found")))
+def fingerprint(digests: Column) -> Column:
+    """A small table of the digests as hexadecimal text; equal texts have equal ones."""
+    def cell(part: int, at: int) -> Column:
+        inside = F.filter(digests, lambda d: cell_of(d, part, F.lit(FINGERPRINT_CELLS)) == at)
+        total = F.aggregate(inside, F.lit(0).cast("long"), lambda all_, d: all_.bitwiseXOR(d))
+        return F.concat(F.hex(F.size(inside)), F.lit("."), F.hex(total))
 
-        return bound(alone, without)
+    return F.lower(F.concat_ws("-", *(cell(part, at) for part in range(PARTS) for at in range(FINGERPRINT_CELLS))))
 
-    def turn(state: Column, _: Column) -> Column:
-        def after(number: int, now: Column) -> Column:
-            peeled = peel(now, number)
-            return peeled if number == PARTS - 1 else bound(peeled, lambda next_: after(number + 1, next_))
 
-        return after(0, state)
+def merged(cells: DataFrame) -> DataFrame:
+    """One row for each cell that holds anything: number, sum and proof of its digests."""
+    total = cells.groupBy(*CELL).agg(F.sum("n").alias("n"), F.bit_xor("sum").alias("sum"), F.bit_xor("proof").alias("proof"))
+    return total.filter("n != 0 or sum != 0 or proof != 0")
 
-    def finish(state: Column) -> Column:
-        left_over = F.exists(state[names[0]], lambda c: (c["n"] != 0) | (c["sum"] != 0))
-        return F.when(~left_over, state["found"])
 
-    start = F.struct(*parts, F.lit(0).alias("found"))
-    return F.aggregate(F.sequence(F.lit(0), F.lit(TURNS - 1)), start, turn, finish)
+def subtracted(pairs: DataFrame, attempt: int) -> DataFrame:
+    """The cells of each pair's left table minus its right one."""
+    width = (F.size("left") + F.size("right") + 4).cast("long") * (2 * GROWTH**attempt)
+    sides = F.array(*(F.struct(F.lit(n).alias("n"), F.col(side).alias("digests")) for n, side in ((1, "left"), (-1, "right"))))
+    digests = pairs.select(*PAIR, width.alias("width"), F.explode(sides).alias("side")).select(
+        *PAIR, "width", "side.n", F.explode("side.digests").alias("sum"))
+    places = F.array(*(F.struct(F.lit(part).alias("part"), cell_of(F.col("sum"), part, F.col("width"), attempt).alias("at")) for part in range(PARTS)))
+    placed = digests.select("*", F.xxhash64("sum").alias("proof"), F.explode(places).alias("place"))
+    return merged(placed.select(*PAIR, "width", "place.*", "n", "sum", "proof"))
 
 
-def differing(left: Column, right: Column) -> Column:
-    """Number of digests in only one of two arrays.
+def peeled(cells: DataFrame, part: int, attempt: int) -> DataFrame:
+    """``cells`` without the digests that are alone in a cell of ``part``.
 
-    Digests are dealt to as many tables as their number needs. A table that
-    cannot be peeled is replaced by a larger one, and the largest by a direct
-    comparison of its few digests.
+    A digest has one cell in a part, so none is found twice. Found digests are
+    counted in a cell of their own, in part -1.
     """
-    needed = F.greatest(F.ceil((F.size(left) + F.size(right)) / TABLE_LOAD), F.lit(1)).cast("int")
-
-    def attempts(pair: Column) -> Column:
-        a, b = pair["a"], pair["b"]
-        direct = F.size(F.array_except(a, b)) + F.size(F.array_except(b, a))
-        return F.coalesce(*(recovered(a, b, cells) for cells in TABLE_CELLS), direct)
-
-    def count(tables: Column) -> Column:
-        def dealt(digests: Column, i: Column) -> Column:
-            return F.filter(digests, lambda d: F.pmod(F.shiftright(d, 21), tables) == i)
-
-        pairs = F.transform(F.sequence(F.lit(0), tables - 1), lambda i: F.struct(dealt(left, i).alias("a"), dealt(right, i).alias("b")))
-        return F.aggregate(F.transform(pairs, attempts), F.lit(0), lambda x, y: x + y)
-
-    return F.when(left == right, 0).otherwise(bound(needed, count))
-
-
-def fingerprint(digests: Column) -> Column:
-    """The smallest table as hexadecimal text; equal texts have equal ones."""
-    return F.array_join(F.transform(F.concat(*table(digests, FINGERPRINT_CELLS)), lambda c: F.lower(F.concat(F.hex(c["n"]), F.lit("."), F.hex(c["sum"])))), "-")
-
-
-def likeness(left: Column, right: Column) -> Column:
-    """Share (0 to 1) of the paragraphs of two texts that both have.
-
-    ``left`` and ``right`` are arrays from :func:`paragraph_digests`. Repeats of
-    a paragraph count once. Two texts without paragraphs are alike.
+    alone = (F.col("part") == part) & (F.abs("n") == 1) & (F.col("proof") == F.xxhash64("sum"))
+
+    def cell(part: Column, at: Column, n: Column, sum_: Column, proof: Column) -> Column:
+        return F.struct(part.alias("part"), at.alias("at"), n.alias("n"), sum_.alias("sum"), proof.alias("proof"))
+
+    same = cell(*(F.col(c) for c in ("part", "at", "n", "sum", "proof")))
+    none = F.lit(0).cast("long")
+    found = cell(F.lit(-1), none, F.lit(1).cast("long"), none, none)
+    others = [cell(F.lit(other), cell_of(F.col("sum"), other, F.col("width"), attempt), -F.col("n"), F.col("sum"), F.col("proof"))
+              for other in range(PARTS) if other != part]
+    rows = F.when(alone, F.array(found, *others)).otherwise(F.array(same))
+    return merged(cells.select(*PAIR, "width", F.explode(rows).alias("cell")).select(*PAIR, "width", "cell.*"))
+
+
+def differing(pairs: DataFrame) -> DataFrame:
+    """(_row, pair, differing): how many digests only one side of each unequal pair has."""
+    done, attempt = None, 0
+    while True:
+        cells = subtracted(pairs, attempt)
+        for _ in range(TURNS):
+            for part in range(PARTS):
+                cells = peeled(cells, part, attempt)
+        counts = saved(cells.groupBy(*PAIR).agg(
+            F.sum(F.when(F.col("part") < 0, F.col("n"))).alias("differing"), F.max(F.col("part") >= 0).alias("stuck")), "peeled")
+        found = counts.filter("not stuck").drop("stuck")
+        done = found if done is None else done.unionByName(found)
+        stuck = counts.filter("stuck").select(*PAIR)
+        if stuck.isEmpty():
+            return done
+        pairs, attempt = saved(pairs.join(stuck, PAIR, "left_semi").repartition("_row"), "stuck-pairs"), attempt + 1
+
+
+def with_likeness(rows: DataFrame, compared: dict[str, tuple[str, str]]) -> DataFrame:
+    """``rows`` with the likeness of two texts for each entry of ``compared``.
+
+    An entry maps the new column to two columns of :func:`paragraph_digests`. The
+    likeness is the share (0 to 1) of the paragraphs of both texts that both have.
+    Repeats of a paragraph count once. Two texts without paragraphs are alike.
+    Repeated rows each keep their own result.
     """
-    total = F.size(left) + F.size(right)
-    return F.when(total == 0, F.lit(1.0)).otherwise(1 - differing(left, right) / total)
+    rows = saved(rows.withColumn("_row", F.monotonically_increasing_id()), "digests")
+    sides = [F.struct(F.lit(i).alias("pair"), F.col(a).alias("left"), F.col(b).alias("right")) for i, (a, b) in enumerate(compared.values())]
+    digests = {c for pair in compared.values() for c in pair}
+    pairs = rows.select("_row", *digests).repartition("_row").select("_row", F.explode(F.array(*sides)).alias("sides")).select("_row", "sides.*")
+    counts = differing(pairs.filter("left != right")).groupBy("_row").agg(
+        *(F.sum(F.when(F.col("pair") == i, F.col("differing"))).alias(f"_differing{i}") for i in range(len(compared))))
+    joined = rows.join(counts, "_row", "left")
+    for i, (name, (a, b)) in enumerate(compared.items()):
+        total = F.size(a) + F.size(b)
+        joined = joined.withColumn(name, F.when(total == 0, 1.0).otherwise(1 - F.coalesce(f"_differing{i}", F.lit(0)) / total))
+    return joined.select(*(c for c in rows.columns if c != "_row"), *compared)

@@ -155,13 +155,13 @@ def test_terms_that_reveal_an_entity_are_removed(spark):
 def test_fingerprints_tell_the_shared_paragraphs(spark):
     r = random.Random(7)
     lines = [f"line {i}" for i in range(400)]
-    pairs = [("", ""), ("a", "a"), ("a", "b"), (None, "a")]
+    pairs = [("", ""), ("a", "a"), ("a", "a"), ("a", "b"), (None, "a"), ("\n".join(map(str, range(5000))), "a" + " " * 40_000)]
     pairs += [tuple("\n".join(r.sample(lines, r.randint(1, 200))) for _ in range(2)) for _ in range(20)]
     digests = [fingerprints.paragraph_digests(F.col(c)).alias(c) for c in "ab"]
     rows = spark.createDataFrame(pairs, "a string, b string").select(F.struct("a", "b").alias("texts"), *digests)
-    for x in rows.select("texts", fingerprints.likeness(F.col("a"), F.col("b")).alias("near"),
-                         fingerprints.fingerprint(F.col("a")).alias("fa"), fingerprints.fingerprint(F.col("b")).alias("fb")).collect():
-        a, b = (set(t.split("\n")) if t else set() for t in x["texts"])
+    near = fingerprints.with_likeness(rows, {"near": ("a", "b")})
+    for x in near.select("texts", "near", fingerprints.fingerprint(F.col("a")).alias("fa"), fingerprints.fingerprint(F.col("b")).alias("fb")).collect():
+        a, b = ({line.strip() for line in t.split("\n")} if t else set() for t in x["texts"])
         assert x["near"] == pytest.approx(1 - len(a ^ b) / (len(a) + len(b)) if a or b else 1)
         assert (x["fa"] == x["fb"]) == (a == b)
 
