@@ -1,85 +1,61 @@
-"""Equi-joins that stay balanced when a few keys hold a large share of rows.
+"""Equi-joins that stay balanced when some keys hold a large share of rows.
 
 One friend can be followed by a large part of all users, and one event can hold
-a tenth of all RSVPs. In a plain shuffle join every row of such a key lands in
-one task. ``skew_safe_join`` finds the heaviest keys of the skewed side with a
-partial + final aggregation, spreads their rows over ``buckets`` sub-keys by a
-deterministic hash of the row (so a recomputed task after an executor loss
-routes rows exactly as before), and copies the matching rows of the other side
-to every bucket. Other keys join as usual. The hot-key table holds at most
-``max_hot_keys`` rows, so broadcasting it is bounded whatever the data size.
+a tenth of all RSVPs. In a plain shuffle join every row of such a key, and every
+pair it makes, lands in one task. ``skew_safe_join`` counts the pairs each key
+makes, deals the rows of one side of a heavy key to as many buckets as the pairs
+need, and copies the key's rows on the other side to each bucket. Rows are dealt
+by a hash of their values, so a task repeated after an executor loss deals them
+as before.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 32
-DEFAULT_MIN_ROWS = 200_000
-DEFAULT_MAX_HOT_KEYS = 1_000
+# Joined rows of one key that one bucket should make.
+TARGET_ROWS = 2_000_000
 
 
-def hot_keys(
-    df: DataFrame,
-    key: str,
-    min_rows: int = DEFAULT_MIN_ROWS,
-    max_keys: int = DEFAULT_MAX_HOT_KEYS,
-) -> DataFrame:
-    """At most ``max_keys`` values of ``key`` with at least ``min_rows`` rows, as ``_hot_key``."""
-    counts = df.groupBy(F.col(key).alias("_hot_key")).agg(F.count(F.lit(1)).alias("_rows"))
-    return (
-        counts.filter(F.col("_rows") >= min_rows)
-        .orderBy(F.desc("_rows"), F.asc("_hot_key"))
-        .limit(max_keys)
-        .select("_hot_key", F.lit(True).alias("_is_hot"))
-    )
+def heavy_keys(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "inner",
+               target_rows: int = TARGET_ROWS) -> DataFrame:
+    """(_key, _buckets, _deal_left) of every key that makes more than ``target_rows`` joined rows.
+
+    The side with more rows is dealt and the other copied. A left join always
+    deals the left side, so that each of its rows meets all its partners.
+    """
+    def counts(df: DataFrame, key: str, name: str) -> DataFrame:
+        return df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias(name))
+
+    both = counts(left, left_key, "_left").join(counts(right, right_key, "_right"), "_key")
+    deal_left = F.lit(True) if how == "left" else F.col("_left") >= F.col("_right")
+    dealt = F.when(deal_left, F.col("_left")).otherwise(F.col("_right"))
+    needed = F.ceil(F.col("_left").cast("double") * F.col("_right") / target_rows)
+    return both.filter(needed > 1).select("_key", F.least(needed, dealt).cast("int").alias("_buckets"), deal_left.alias("_deal_left"))
+
+
+def bucketed(df: DataFrame, key: str, heavy: DataFrame, dealt: Column) -> DataFrame:
+    """``df`` with ``_salt``: one bucket for rows of a dealt side, every bucket for a copied one."""
+    one = F.array(F.pmod(F.xxhash64(*df.columns), F.col("_buckets")).cast("int"))
+    every = F.sequence(F.lit(0), F.col("_buckets") - 1)
+    salts = F.when(F.col("_buckets").isNull(), F.array(F.lit(0))).when(dealt, one).otherwise(every)
+    joined = df.join(heavy, F.col(key) == F.col("_key"), "left")
+    return joined.select(*df.columns, F.explode(salts).alias("_salt"))
 
 
-def skew_safe_join(
-    skewed: DataFrame,
-    other: DataFrame,
-    skewed_key: str,
-    other_key: str,
-    how: str = "inner",
-    buckets: int = DEFAULT_BUCKETS,
-    min_rows: int = DEFAULT_MIN_ROWS,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-    extra_keys: list[tuple[str, str]] | None = None,
-) -> DataFrame:
-    """Joins ``skewed`` to ``other`` on ``skewed_key == other_key`` (plus ``extra_keys``).
+def skew_safe_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "inner",
+                   target_rows: int = TARGET_ROWS) -> DataFrame:
+    """Joins ``left`` to ``right`` on ``left_key == right_key``.
 
-    ``how`` is ``inner`` or ``left`` (rows of ``skewed`` are preserved). The
-    result has the columns of both sides; join keys of ``other`` are dropped.
+    ``how`` is ``inner`` or ``left`` (rows of ``left`` are preserved). The
+    result has the columns of both sides without ``right_key``.
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_safe_join supports inner and left joins")
-    hot = F.broadcast(hot_keys(skewed, skewed_key, min_rows, max_hot_keys))
-    row_hash = F.xxhash64(*[F.col(c) for c in skewed.columns])
-    left = (
-        skewed.join(hot, F.col(skewed_key).eqNullSafe(F.col("_hot_key")), "left")
-        .withColumn(
-            "_salt",
-            F.when(F.col("_is_hot"), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)),
-        )
-        .drop("_hot_key", "_is_hot")
-    )
-    all_buckets = F.sequence(F.lit(0), F.lit(buckets - 1))
-    right = (
-        other.join(hot, F.col(other_key).eqNullSafe(F.col("_hot_key")), "left")
-        .withColumn(
-            "_salt",
-            F.explode(F.when(F.col("_is_hot"), all_buckets).otherwise(F.array(F.lit(0)))),
-        )
-        .drop("_hot_key", "_is_hot")
-    )
-    pairs = [(skewed_key, other_key)] + list(extra_keys or [])
-    renamed = right
-    for _, rk in pairs:
-        renamed = renamed.withColumnRenamed(rk, f"_r_{rk}")
-    renamed = renamed.withColumnRenamed("_salt", "_r_salt")
-    cond = F.col("_salt") == F.col("_r_salt")
-    for lk, rk in pairs:
-        cond = cond & (F.col(lk) == F.col(f"_r_{rk}"))
-    joined = left.join(renamed, cond, how)
-    return joined.drop("_salt", "_r_salt", *[f"_r_{rk}" for _, rk in pairs])
+    heavy = heavy_keys(left, right, left_key, right_key, how, target_rows)
+    dealt = bucketed(left, left_key, heavy, F.col("_deal_left"))
+    partners = bucketed(right, right_key, heavy, ~F.col("_deal_left"))
+    partners = partners.withColumnRenamed(right_key, "_partner").withColumnRenamed("_salt", "_partner_salt")
+    same = (F.col(left_key) == F.col("_partner")) & (F.col("_salt") == F.col("_partner_salt"))
+    return dealt.join(partners, same, how).drop("_salt", "_partner", "_partner_salt")

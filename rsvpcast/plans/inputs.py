@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 from contextlib import contextmanager
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rsvpcast import schemas
 from rsvpcast.operators import latest, summaries
@@ -50,6 +51,13 @@ class EventData:
     def log(self, topic: str) -> DataFrame:
         return self.table(TOPIC_TABLES[topic])
 
+    def state(self, *topics: str) -> str:
+        """Changes whenever the logs of ``topics`` gain or lose messages."""
+        messages = reduce(DataFrame.unionByName, (
+            self.log(t).select(F.lit(t).alias("topic"), "topic_partition", "record_offset", "arrived_at") for t in topics))
+        found = messages.agg(F.count("*"), F.sum(F.xxhash64(*messages.columns).cast("decimal(38,0)"))).first()
+        return f"{found[0]}:{found[1]}"
+
     # decoded and de-duplicated inputs
     @cached_property
     def latest_users(self) -> DataFrame:

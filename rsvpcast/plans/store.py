@@ -15,7 +15,10 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Versioned so that a new layout never reads what an older one wrote.
-STORE_FOLDER = "rsvpcast-store-v2"
+STORE_FOLDER = "rsvpcast-store-v3"
+
+# Summary table of the last scoring run: training rows plus requests of each user.
+PUBLISHED_COUNTS = "published_user_event_count"
 
 
 # Optional session setting naming the store's shared folder explicitly.
@@ -76,6 +79,9 @@ class Store:
     def summary(self, name: str) -> str:
         return self.path("summaries", name)
 
+    def summary_versions(self) -> str:
+        return self.path("summary-versions")
+
     def model(self, name: str = "interest_model") -> str:
         return self.path("models", name)
 

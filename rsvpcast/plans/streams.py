@@ -8,6 +8,7 @@ again, a job resumes from its checkpoint and only processes new messages.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +16,13 @@ from pyspark.sql import functions as F
 from rsvpcast import schemas
 from rsvpcast.ml import interest
 from rsvpcast.operators.decode import decode_requests
-from rsvpcast.plans.consolidate import use_stored_summaries
+from rsvpcast.plans.consolidate import newest_summaries, use_stored_summaries
 from rsvpcast.plans.inputs import TOPIC_TABLES, EventData, table_path
+from rsvpcast.plans.requests import request_event_log_rows, request_log_rows
 from rsvpcast.plans.scoring import PREDICTION_SCHEMA, score_batch
-from rsvpcast.plans.store import Store, shared_dir
-from rsvpcast.plans.training import ensure_model, saved_mean_age
-from rsvpcast.sinks.files import read_batches, write_batch
+from rsvpcast.plans.store import Store
+from rsvpcast.plans.training import MODEL_NAME, ensure_model, saved_mean_age, stats_path
+from rsvpcast.sinks.files import modified, read_batches, write_batch
 from rsvpcast.sources.topics import TopicSource, read_topic
 from rsvpcast.streaming import ingest as I
 from rsvpcast.streaming.micro_batch import DEFAULT_INTERVAL, process_batches
@@ -184,38 +186,52 @@ LOOKUP_KEYS = {
 }
 
 
-def prepare_lookups(data: EventData) -> None:
-    """Materialises the scoring lookups once for a long-running stream.
+class ScoringInputs:
+    """The lookups, mean age and model that a scoring stream applies.
 
-    Each lookup is hash-partitioned by the key micro-batches join it on, with
-    the session's shuffle partition count, and checkpointed to the shared
-    folder. A micro-batch then shuffles only its own requests, and a lost
-    executor re-reads the checkpoint instead of recomputing from the logs.
+    They are replaced together, before the next micro-batch, once newer summaries
+    or a newer model are stored. Lookups are partitioned by the key micro-batches
+    join them on and kept in the executors; a lost one is read again.
     """
-    shared_dir(data.spark)
-    partitions = int(data.spark.conf.get("spark.sql.shuffle.partitions"))
-    for view, keys in LOOKUP_KEYS.items():
-        frame = getattr(data, view).repartition(partitions, *keys).checkpoint()
-        setattr(data, view, frame)
+
+    def __init__(self, spark: SparkSession, source_dir: str, store: Store):
+        self.spark, self.source_dir, self.store = spark, source_dir, store
+        self.version: tuple[str | None, int] | None = None
+        self.kept: list[DataFrame] = []
+
+    def refresh(self) -> None:
+        version = newest_summaries(self.spark, self.store), modified(self.spark, stats_path(self.store))
+        if version == self.version:
+            return
+        self.data = use_stored_summaries(EventData(self.spark, self.source_dir), self.store, version[0])
+        self.mean_age = saved_mean_age(self.spark, self.store)
+        self.model = interest.ModelCache(self.store.model(MODEL_NAME), ttl_seconds=float("inf"))
+        self.model.get()
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        # First, because Spark would answer an equal plan over the grown logs from the old cache.
+        for frame in self.kept:
+            frame.unpersist()
+        self.kept = []
+        for view, keys in LOOKUP_KEYS.items():
+            self.kept.append(getattr(self.data, view).repartition(partitions, *keys).persist())
+            setattr(self.data, view, self.kept[-1])
+        self.version = version
 
 
 def start_scoring_stream(
     spark: SparkSession, source_dir: str, store: Store, source: TopicSource | None = None,
     interval: str | None = DEFAULT_INTERVAL, available_now: bool = False,
-    ttl_seconds: float = 24 * 3600,
 ):
     """Starts the request-scoring stream: each micro-batch is scored like a batch of its own."""
-    data = EventData(spark, source_dir)
-    cache = interest.ModelCache(ensure_model(data, store), ttl_seconds)
-    use_stored_summaries(data, store)
-    mean = saved_mean_age(spark, store)
-    prepare_lookups(data)
+    ensure_model(EventData(spark, source_dir), store)
+    inputs = ScoringInputs(spark, source_dir, store)
     stream = read_topic(spark, source or topic_source(source_dir, "requests"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        inputs.refresh()
         requests = decode_requests(batch).persist()
         try:
-            score_batch(data, store, requests, batch_id, cache, mean,
+            score_batch(inputs.data, store, requests, batch_id, inputs.model, inputs.mean_age,
                         dt.datetime.now(dt.timezone.utc), predictions="stream_predictions")
         finally:
             requests.unpersist()
@@ -224,6 +240,31 @@ def start_scoring_stream(
                            available_now=available_now)
 
 
+def _logged_requests(spark: SparkSession, source_dir: str, name: str, shape: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Appends new requests, shaped by ``shape``, to the log table ``name`` and returns the table.
+
+    Each micro-batch has a folder of its own, so a replayed one adds nothing twice.
+    """
+    store = Store.for_source(spark, source_dir)
+    process_batches(
+        read_topic(spark, topic_source(source_dir, "requests")),
+        lambda batch, batch_id: write_batch(shape(decode_requests(batch)), store.log(name), batch_id),
+        store.checkpoint(name), available_now=True).awaitTermination()
+    schema = shape(EventData(spark, source_dir).requests).schema
+    columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
+    return read_batches(spark, store.log(name), columns).drop("batch_id")
+
+
+def request_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Logs every request's user, event, invitation flag and time stamp."""
+    return _logged_requests(spark, source_dir, "received_requests", request_log_rows)
+
+
+def request_event_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Logs every request's event fields."""
+    return _logged_requests(spark, source_dir, "received_request_events", request_event_log_rows)
+
+
 def score_request_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Scores the request stream micro-batch by micro-batch; returns every prediction so far."""
     store = Store.for_source(spark, source_dir)

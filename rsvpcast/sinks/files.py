@@ -7,6 +7,7 @@ folder on a retry, so a replayed batch leaves exactly one copy of its rows.
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,33 @@ def snapshot_table(df: DataFrame, path: str, fmt: str = "parquet", table: str |
         writer.save(path)
 
 
+def new_version(path: str) -> str:
+    """A new folder under ``path`` for a table's next version; later versions sort last.
+
+    Versions are never changed or removed, so a job that reads one is not disturbed.
+    """
+    return f"{path.rstrip('/')}/{time.time_ns():020d}"
+
+
+def newest_version(spark: SparkSession, path: str, last_part: str) -> str | None:
+    """The newest version under ``path`` whose part ``last_part``, written last, is complete."""
+    if not _exists(spark, path):
+        return None
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted((status.getPath().getName() for status in fs.listStatus(hpath)), reverse=True)
+    versions = (f"{path.rstrip('/')}/{name}" for name in names)
+    return next((v for v in versions if _exists(spark, f"{v}/{last_part}/_SUCCESS")), None)
+
+
+def modified(spark: SparkSession, path: str) -> int:
+    """When ``path`` was last written, in milliseconds."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath).getModificationTime()
+
+
 def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Appends ``df`` to the table at ``path``."""
     df.write.mode("append").format(fmt).save(path)

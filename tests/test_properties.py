@@ -59,16 +59,15 @@ KEYS = st.one_of(st.none(), st.sampled_from(["hot", "a", "b", "", " "]))
 @given(
     st.lists(st.tuples(KEYS, st.integers(0, 3)), min_size=0, max_size=40),
     st.lists(st.tuples(KEYS, st.integers(0, 3)), min_size=0, max_size=20),
-    st.integers(1, 5),
-    st.integers(1, 6),
+    st.integers(1, 20),
 )
-def test_salted_join_equals_plain_join_for_any_rows(spark, left, right, buckets, min_rows):
+def test_salted_join_equals_plain_join_for_any_rows(spark, left, right, target_rows):
     from rsvpcast.operators.skew import skew_safe_join
 
     l = spark.createDataFrame(left, "k string, x int")
     r = spark.createDataFrame(right, "rk string, y int")
     for how in ["inner", "left"]:
-        salted = skew_safe_join(l, r, "k", "rk", how, buckets=buckets, min_rows=min_rows, max_hot_keys=2)
+        salted = skew_safe_join(l, r, "k", "rk", how, target_rows=target_rows)
         plain = l.join(r, l.k == r.rk, how).drop("rk")
         key = lambda df: sorted((tuple(row) for row in df.select("k", "x", "y").collect()), key=repr)
         assert key(salted) == key(plain)

@@ -1,6 +1,8 @@
 """The salted join returns exactly the rows of a plain join, hot keys included."""
 
-from rsvpcast.operators.skew import hot_keys, skew_safe_join
+from pyspark.sql import functions as F
+
+from rsvpcast.operators.skew import bucketed, heavy_keys, skew_safe_join
 
 
 def rows(df):
@@ -14,13 +16,23 @@ def test_salted_join_equals_plain_join(spark):
     l = spark.createDataFrame(left, "user_id string, friend_id string")
     r = spark.createDataFrame(right, "attend_user_id string, event_id string, flag int")
     for how in ["inner", "left"]:
-        salted = skew_safe_join(l, r, "user_id", "attend_user_id", how, buckets=7, min_rows=10)
+        salted = skew_safe_join(l, r, "user_id", "attend_user_id", how, target_rows=500)
         plain = l.join(r, l.user_id == r.attend_user_id, how).drop("attend_user_id")
         assert rows(salted.select(*plain.columns)) == rows(plain)
 
 
-def test_hot_keys_bounded(spark):
-    df = spark.createDataFrame([(str(i % 5),) for i in range(100)] + [("z",)], "k string")
-    hot = hot_keys(df, "k", min_rows=10, max_keys=3)
-    assert hot.count() == 3
-    assert hot_keys(df, "k", min_rows=1000).count() == 0
+def test_every_heavy_key_is_split_to_the_target(spark):
+    # made-up keys: 1,200 of them make 400 pairs each, and one makes 60,000
+    left = spark.range(24_000).selectExpr("cast(id % 1200 as string) k", "id x").union(
+        spark.range(3_000).selectExpr("'hot' k", "id x"))
+    right = spark.range(24_000).selectExpr("cast(id % 1200 as string) rk", "id y").union(
+        spark.range(20).selectExpr("'hot' rk", "id y"))
+    heavy = heavy_keys(left, right, "k", "rk", target_rows=100)
+    assert heavy.count() == 1201
+    dealt = bucketed(left, "k", heavy, F.col("_deal_left")).groupBy("k", "_salt").count()
+    copied = bucketed(right, "rk", heavy, ~F.col("_deal_left")).groupBy("rk", "_salt").count()
+    made = dealt.join(copied.toDF("k", "_salt", "copies"), ["k", "_salt"]).selectExpr("k", "count * copies as pairs")
+    # rows are dealt by hash, so a bucket holds the target on average
+    assert made.groupBy("k").agg(F.avg("pairs").alias("mean")).filter("mean > 200").count() == 0
+    assert made.agg(F.sum("pairs")).first()[0] == 1200 * 400 + 60_000
+    assert made.filter("k = 'hot'").agg(F.max("pairs")).first()[0] < 600

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
@@ -254,3 +255,55 @@ def test_continuous_scoring_stream_processes_pending_requests(spark, small_dir):
     batch = scoring.score_requests_batch(spark, small_dir).collect()
     key = lambda rows: sorted((r["user_id"], r["event_id"]) for r in rows)
     assert key(streamed) == key(batch)
+
+
+def test_scoring_follows_new_users_and_training_rows(spark, small_dir):
+    from rsvpcast.plans import consolidate
+    from rsvpcast.plans.inputs import EventData
+    from rsvpcast.plans.streams import start_scoring_stream
+    from rsvpcast.plans.training import ensure_model
+
+    folder = tempfile.mkdtemp(prefix="growing-")
+    for name in os.listdir(small_dir):
+        if name.startswith(("topic_", "locale")):
+            os.makedirs(os.path.join(folder, name))
+            shutil.copy(os.path.join(small_dir, name), os.path.join(folder, name, "first.parquet"))
+
+    def add(topic, lines):
+        rows = [(0, 10**9 + i, dt.datetime(2012, 11, 30), None, line) for i, line in enumerate(lines)]
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(os.path.join(folder, f"topic_{topic}.parquet"))
+
+    def training_rows():
+        counts = consolidate.read_summary(spark, store, "user_event_count").filter(F.col("user_id") == user)
+        return sum(row["event_count"] for row in counts.collect())
+
+    store = Store(tempfile.mkdtemp(prefix="store-"))
+    q = start_scoring_stream(spark, folder, store, interval="1 second")
+    try:
+        q.processAllAvailable()
+        scored = read_batches(spark, store.log("stream_predictions"))
+        before, (user, event) = scored.count(), scored.select("user_id", "event_id").first()
+        known = training_rows()
+        log = EventData(spark, folder).log("requests")
+        request = log.filter(F.col("value").startswith(f"{user},{event},")).first()["value"]
+        # made up for the test: someone who joins, training rows and a request
+        add("users", ["newcomer,en_US,1990,male,2012-10-02T06:40:55.524Z,Here,0"])
+        add("train", [f"{user},{n},0,2012-10-30 10:00:00,1" for n in range(9)])
+        ensure_model(EventData(spark, folder), store)
+        add("requests", [request.replace(user, "newcomer", 1)])
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    scored = read_batches(spark, store.log("stream_predictions"))
+    assert scored.count() == before + 1
+    assert scored.filter("user_id = 'newcomer'").count() == 1
+    assert training_rows() == known + 9
+
+
+def test_request_logs_hold_every_request_once(spark, small_dir):
+    from rsvpcast.plans.inputs import EventData
+    from rsvpcast.plans.streams import request_event_log, request_log
+
+    requests = EventData(spark, small_dir).requests.count()
+    for log in (request_log, request_event_log, request_log):
+        assert log(spark, small_dir).count() == requests
