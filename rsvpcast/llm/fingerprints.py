@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from rsvpcast.llm.common import saved
 
-# A paragraph ends with its line, or after a sentence whose last letter is a vowel.
-# The second rule divides texts that have few lines; like the first it depends only
-# on the text at the cut, so an edit leaves the other paragraphs as they are.
-PARAGRAPH_END = r"\n|(?<=[aeiou][.!?])\s"
+# A paragraph ends with its line and after every sentence. The second rule divides
+# texts that have few lines; like the first it depends only on the text at the cut,
+# so an edit leaves the other paragraphs as they are.
+PARAGRAPH_END = r"\n|(?<=[.!?])\s"
 BLANKS = " \t\r\n\f\x0b"
 # Each digest has one cell in each of three parts of a table.
 PARTS = 3

@@ -152,6 +152,12 @@ def test_terms_that_reveal_an_entity_are_removed(spark):
     assert clean[6:300] == texts[6:] and clean[300:] == ODD
 
 
+def test_short_texts_have_a_paragraph_for_each_sentence(spark):
+    rows = spark.createDataFrame([("He ran. She sat! Who won?\nThe end.", "He ran. She sat! Who lost?\nThe end.")], "a string, b string")
+    rows = rows.select(*(fingerprints.paragraph_digests(F.col(c)).alias(c) for c in "ab"))
+    assert fingerprints.with_likeness(rows, {"near": ("a", "b")}).first()["near"] == pytest.approx(0.75)
+
+
 def test_fingerprints_tell_the_shared_paragraphs(spark):
     r = random.Random(7)
     lines = [f"line {i}" for i in range(400)]
