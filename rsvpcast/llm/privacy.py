@@ -95,17 +95,17 @@ def words_of(text: Column) -> Column:
 def disclosing_terms(docs: DataFrame, found: DataFrame, text: str, threshold: float, support: int) -> DataFrame:
     """(term) that reveal an entity of ``found`` according to the whole corpus.
 
-    A context counts once however often it is copied: evidence is the smaller of
-    the numbers of different left and right sides. ``support`` contexts at least
-    have to hold both the term and the entity.
+    All numbers count different texts, so a text counts once however often it is
+    copied. ``support`` texts at least have to hold the term near the entity.
     """
+    mark = F.xxhash64(F.coalesce(F.col(text), F.lit("")))
     sides = found.filter(F.size("spans") > 0).select("text", F.explode("spans").alias("span")).select(
-        F.lower("span.value").alias("entity"),
+        F.lower("span.value").alias("entity"), F.xxhash64("text").alias("mark"),
         F.expr(f"substring(text, greatest(span.start - {CONTEXT}, 0) + 1, least(span.start, {CONTEXT}))").alias("left"),
         F.expr(f"substring(text, span.end + 1, {CONTEXT})").alias("right")).distinct()
     # The outermost words may be cut off, so they are left out.
     whole = F.concat_ws(" ", F.regexp_replace("left", r"^[\p{L}\p{N}]+", ""), F.regexp_replace("right", r"[\p{L}\p{N}]+$", ""))
-    evidence = F.least(F.count_distinct("left"), F.count_distinct("right"))
+    evidence = F.count_distinct("mark")
     entities = sides.groupBy("entity").agg(evidence.alias("n_entity")).filter(F.col("n_entity") >= support)
     together = sides.join(entities.select("entity"), "entity", "left_semi").withColumn("term", F.explode(words_of(whole)))
     together = together.groupBy("entity", "term").agg(evidence.alias("n_both")).filter(F.col("n_both") >= support)
@@ -113,9 +113,9 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, text: str, threshold: fl
     if together.isEmpty():
         return together.select("term")
     terms = together.select("term").distinct()
-    words = docs.select(F.explode(words_of(F.col(text))).alias("term"))
-    spread = prefiltered(words, F.xxhash64("term"), terms, F.xxhash64("term")).groupBy("term").agg(F.count("*").alias("n_term"))
-    n = float(docs.count())
+    words = docs.select(mark.alias("mark"), F.explode(words_of(F.col(text))).alias("term"))
+    spread = prefiltered(words, F.xxhash64("term"), terms, F.xxhash64("term")).distinct().groupBy("term").agg(F.count("*").alias("n_term"))
+    n = float(docs.select(mark).distinct().count())
     mutual = F.log(F.lit(n) * F.col("n_both") / (F.col("n_term") * F.col("n_entity")))
     content = F.log(F.greatest(F.lit(n) / F.col("n_entity"), F.lit(1.001)))
     return together.join(spread, "term").filter(mutual / content >= threshold).select("term").distinct()
@@ -127,7 +127,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", into: str = "persona
     ``kind`` is the index in ``KINDS``. A null text counts as an empty one and
     has no span. Spans of different kinds may overlap. ``threshold`` is the
     share of an entity's information that a term may reveal; ``support`` the number of
-    different contexts needed to judge it. An existing column ``into`` is replaced.
+    different texts needed to judge it. An existing column ``into`` is replaced.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     mark = F.xxhash64(whole)

@@ -152,6 +152,18 @@ def test_terms_that_reveal_an_entity_are_removed(spark):
     assert clean[6:300] == texts[6:] and clean[300:] == ODD
 
 
+def test_copies_do_not_hide_a_revealing_term(spark):
+    r = random.Random(16)
+    words = [f"word{chr(97 + i)}" for i in range(20)]
+    texts = [sentence(r, words, 30) for _ in range(300)]
+    # A made-up address and name; one of the three texts with both has many copies.
+    for i in range(3):
+        texts[i] = f"{sentence(r, words, 9)} zebrafish me@mail.example {sentence(r, words, 9)}"
+    clean = privacy.sanitise(table(spark, texts + texts[:1] * 60))
+    assert clean.filter("text like '%[EMAIL]%'").count() == 63
+    assert clean.filter("text like '%zebrafish%'").isEmpty()
+
+
 def test_short_texts_have_a_paragraph_for_each_sentence(spark):
     rows = spark.createDataFrame([("He ran. She sat! Who won?\nThe end.", "He ran. She sat! Who lost?\nThe end.")], "a string, b string")
     rows = rows.select(*(fingerprints.paragraph_digests(F.col(c)).alias(c) for c in "ab"))
