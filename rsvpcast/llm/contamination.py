@@ -19,8 +19,10 @@ from rsvpcast.llm.common import prefiltered, saved
 # Word offsets that each seed compares. Together they find every aligned run of
 # 15 words in which up to 3 words differ, wherever those are.
 SEEDS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5))
-# Longer benchmark items count as several sections of this many words.
+# Longer benchmark items count as several sections of this many words. They overlap:
+# one starts every STEP words, so 50 copied words cover at least 45 of one section.
 SECTION = 50
+STEP = 10
 # Benchmark items with fewer words are too common in ordinary text to tell.
 SHORTEST = 8
 
@@ -45,7 +47,7 @@ def seed_hashes(words: str) -> Column:
 def benchmark_sections(benchmark: DataFrame, text: str = "text", item: str = "item_id") -> DataFrame:
     """(item, section word hashes): the whole item, or its sections when it is long."""
     words = benchmark.select(F.col(item).alias("item"), word_hashes(F.col(text)).alias("all")).filter(F.size("all") >= SHORTEST)
-    starts = words.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("all") - 1, F.lit(SECTION))))
+    starts = words.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("all") - 1, F.lit(STEP))))
     start = F.greatest(F.least(F.col("start"), F.size("all") - SECTION), F.lit(0))
     return starts.select("item", F.slice("all", start + 1, SECTION).alias("passage")).distinct()
 

@@ -118,6 +118,16 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert left.columns == table(spark, []).columns and left.count() == len(texts) - len(found)
 
 
+def test_benchmark_passages_across_sections(spark):
+    r = random.Random(14)
+    words = [f"w{i}" for i in range(3000)]
+    item = r.sample(words, 100)
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    texts = [f"{sentence(r, words, 40)} {' '.join(item[a:b])} {sentence(r, words, 40)}" for a, b in ((10, 88), (25, 75), (40, 70))]
+    found = {x["doc_id"] for x in contamination.find_benchmark_passages(table(spark, texts), benchmark).collect()}
+    assert found == {0, 1}
+
+
 def personal(text):
     def luhn(d):
         return sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
