@@ -32,8 +32,6 @@ PATTERNS = {
 NEEDS = {"email": "@", "ip": ".", "phone": "+"}
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 WORD_EDGE = r"[^\p{L}\p{N}]+"
-# Characters on each side of an entity that count as its context.
-CONTEXT = 60
 
 SPAN = "struct<start:int,kind:int,end:int,value:string>"
 
@@ -92,30 +90,55 @@ def words_of(text: Column) -> Column:
     return F.filter(F.array_distinct(F.split(F.lower(text), WORD_EDGE)), lambda w: F.length(w) >= 3)
 
 
+def with_labels(text: Column, spans: Column, labels: Column) -> Column:
+    """``text`` with each span replaced by the label of its kind; overlapping ones by the first one's."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+
+    def add(acc: Column, span: Column) -> Column:
+        before = F.substring(text, acc["at"] + 1, span["start"] - acc["at"])
+        parts = F.when(span["start"] >= acc["at"], F.concat(acc["parts"], F.array(before, F.get(labels, span["kind"])))).otherwise(acc["parts"])
+        return F.struct(F.greatest(acc["at"], span["end"]).alias("at"), parts.alias("parts"))
+
+    def finish(acc: Column) -> Column:
+        return F.concat(F.array_join(acc["parts"], ""), F.substring(text, acc["at"] + 1, F.length(text)))
+
+    return F.aggregate(spans, start, add, finish)
+
+
 def disclosing_terms(docs: DataFrame, found: DataFrame, text: str, threshold: float, support: int) -> DataFrame:
     """(term) that reveal an entity of ``found`` according to the whole corpus.
 
     All numbers count different texts, so a text counts once however often it is
-    copied. ``support`` texts at least have to hold the term near the entity.
+    copied. ``support`` texts at least have to hold both the term and the entity,
+    wherever they stand. Words inside an entity are not terms of its text.
     """
-    mark = F.xxhash64(F.coalesce(F.col(text), F.lit("")))
-    sides = found.filter(F.size("spans") > 0).select("text", F.explode("spans").alias("span")).select(
-        F.lower("span.value").alias("entity"), F.xxhash64("text").alias("mark"),
-        F.expr(f"substring(text, greatest(span.start - {CONTEXT}, 0) + 1, least(span.start, {CONTEXT}))").alias("left"),
-        F.expr(f"substring(text, span.end + 1, {CONTEXT})").alias("right")).distinct()
-    # The outermost words may be cut off, so they are left out.
-    whole = F.concat_ws(" ", F.regexp_replace("left", r"^[\p{L}\p{N}]+", ""), F.regexp_replace("right", r"[\p{L}\p{N}]+$", ""))
-    evidence = F.count_distinct("mark")
-    entities = sides.groupBy("entity").agg(evidence.alias("n_entity")).filter(F.col("n_entity") >= support)
-    together = sides.join(entities.select("entity"), "entity", "left_semi").withColumn("term", F.explode(words_of(whole)))
-    together = together.groupBy("entity", "term").agg(evidence.alias("n_both")).filter(F.col("n_both") >= support)
-    together = saved(together.join(entities, "entity"), "entity-terms")
+    whole = F.coalesce(F.col(text), F.lit(""))
+    mark = F.xxhash64(whole)
+    held = found.select(F.xxhash64("text").alias("mark"), F.explode("spans.value").alias("entity"))
+    held = saved(held.select("mark", F.lower("entity").alias("entity")).distinct(), "text-entities")
+    entities = held.groupBy("entity").agg(F.count("*").alias("n_entity")).filter(F.col("n_entity") >= support)
+    held = saved(held.join(entities, "entity"), "repeated-entities")
+    most = held.agg(F.max("n_entity")).first()[0]
+    if most is None:
+        return held.select(F.col("entity").alias("term"))
+    n = float(docs.select(mark).distinct().count())
+
+    def widest(n_entity: Column) -> Column:
+        """A term in more texts cannot reach the threshold, even if it is in all of the entity's."""
+        return 1.001 * F.pow(F.lit(n), F.lit(1 - threshold)) * F.pow(n_entity, F.lit(threshold))
+
+    texts = prefiltered(docs.select(mark.alias("mark"), whole.alias("text")), F.col("mark"), held, F.col("mark"))
+    around = with_labels(F.col("text"), base_spans(F.col("text")), F.array(*[F.lit(" ")] * len(KINDS)))
+    near = saved(texts.select("mark", F.explode(words_of(around)).alias("term")).distinct(), "words-of-entity-texts")
+    rare = near.groupBy("term").agg(F.count("*").alias("n_near")).filter(F.col("n_near").between(support, widest(F.lit(most))))
+    together = prefiltered(near, F.xxhash64("term"), rare, F.xxhash64("term")).join(rare, "term").join(held, "mark")
+    together = together.filter(F.col("n_near") <= widest(F.col("n_entity"))).groupBy("entity", "term", "n_entity").agg(F.count("*").alias("n_both"))
+    together = saved(together.filter(F.col("n_both") >= support), "entity-terms")
     if together.isEmpty():
         return together.select("term")
     terms = together.select("term").distinct()
-    words = docs.select(mark.alias("mark"), F.explode(words_of(F.col(text))).alias("term"))
+    words = docs.select(mark.alias("mark"), F.explode(words_of(whole)).alias("term"))
     spread = prefiltered(words, F.xxhash64("term"), terms, F.xxhash64("term")).distinct().groupBy("term").agg(F.count("*").alias("n_term"))
-    n = float(docs.select(mark).distinct().count())
     mutual = F.log(F.lit(n) * F.col("n_both") / (F.col("n_term") * F.col("n_entity")))
     content = F.log(F.greatest(F.lit(n) / F.col("n_entity"), F.lit(1.001)))
     return together.join(spread, "term").filter(mutual / content >= threshold).select("term").distinct()
@@ -156,18 +179,8 @@ def sanitise(docs: DataFrame, text: str = "text", threshold: float = 0.8, suppor
     """
     columns = docs.columns
     found = find_personal_data(docs, text, "_personal", threshold, support)
-    labels = F.array(*map(F.lit, LABELS))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def add(acc: Column, span: Column) -> Column:
-        before = F.substring(F.col(text), acc["at"] + 1, span["start"] - acc["at"])
-        parts = F.when(span["start"] >= acc["at"], F.concat(acc["parts"], F.array(before, F.get(labels, span["kind"])))).otherwise(acc["parts"])
-        return F.struct(F.greatest(acc["at"], span["end"]).alias("at"), parts.alias("parts"))
-
-    def finish(acc: Column) -> Column:
-        return F.concat(F.array_join(acc["parts"], ""), F.substring(F.col(text), acc["at"] + 1, F.length(F.col(text))))
-
-    clean = F.when(F.size("_personal") > 0, F.aggregate("_personal", start, add, finish)).otherwise(F.col(text))
+    replaced = with_labels(F.col(text), F.col("_personal"), F.array(*map(F.lit, LABELS)))
+    clean = F.when(F.size("_personal") > 0, replaced).otherwise(F.col(text))
     return found.withColumn(text, clean).select(*columns)
 
 

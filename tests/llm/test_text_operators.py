@@ -174,6 +174,18 @@ def test_copies_do_not_hide_a_revealing_term(spark):
     assert clean.filter("text like '%zebrafish%'").isEmpty()
 
 
+def test_terms_far_from_a_closing_address_are_removed(spark):
+    r = random.Random(17)
+    words = [f"word{chr(97 + i)}" for i in range(20)]
+    texts = [sentence(r, words, 30) for _ in range(300)]
+    # A made-up name in the greeting and a made-up address that ends the text.
+    for i in range(5):
+        texts[i] = f"Dear Zebrafish, {sentence(r, words, 40)} me@mail.example"
+    clean = [x["text"] for x in privacy.sanitise(table(spark, texts)).orderBy("doc_id").collect()]
+    assert all(t.startswith("Dear , ") or t.startswith(" , ") for t in clean[:5])
+    assert all(t.endswith(" [EMAIL]") for t in clean[:5]) and clean[5:] == texts[5:]
+
+
 def test_short_texts_have_a_paragraph_for_each_sentence(spark):
     rows = spark.createDataFrame([("He ran. She sat! Who won?\nThe end.", "He ran. She sat! Who lost?\nThe end.")], "a string, b string")
     rows = rows.select(*(fingerprints.paragraph_digests(F.col(c)).alias(c) for c in "ab"))
