@@ -5,6 +5,9 @@ class of the next word from everything before it, and a word's share of its clas
 comes from the counts of the whole training corpus. Documents of any length are
 scored in full, because the state carries over from window to window.
 
+Network and classes learn from every training text. Tasks train on their own
+texts in turns; after each turn their weights are averaged.
+
 Words are runs of non-blank characters with A-Z in lower case; every text ends
 with one end token, written as an empty word.
 """
@@ -20,16 +23,28 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rsvpcast.llm.common import bounded_sample, saved
+from rsvpcast.llm.common import saved
 
 CLASSES = 48
 HIDDEN = 24
 SMOOTHING = 0.1
 # Words that every task knows the counts of; the others' counts are joined.
 COMMON = 100_000
-# Words with a class of their own; the others share the class of their ending.
+# Words with a class of their own; the others share the class of their ending. As many
+# endings at most have a class of their own.
 FREQUENT = 3_000
 END = ""
+# Neighbours up to this distance tell which words are alike; they are counted in
+# CONTEXTS groups.
+NEAR = 3
+CONTEXTS = 128
+# How often tasks average their weights, and the least number of words for a task.
+TURNS = 8
+TASK_WORDS = 500_000
+# Smaller corpora are repeated until the network has seen about this many words.
+LEAST_WORDS = 1_200_000
+# Parts in which the tasks' numbers are added up.
+SHARES = 16
 
 
 def words(text: str | None) -> list[str]:
@@ -50,8 +65,8 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select(F.col(text).alias("text")).mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def common_words(counts: DataFrame) -> dict[str, int]:
-    """The most frequent words with their counts, at most ``COMMON``.
+def common_words(counts: DataFrame, most: int = COMMON) -> dict[str, int]:
+    """The most frequent words with their counts, at most ``most``.
 
     A histogram of the counts' magnitudes gives the least count to collect, so no
     task sends more than its share.
@@ -61,7 +76,7 @@ def common_words(counts: DataFrame) -> dict[str, int]:
     kept, least = 0, None
     for level in sorted(sizes, reverse=True):
         kept += sizes[level]
-        if kept > COMMON:
+        if kept > most:
             break
         least = level
     return {} if least is None else {r["word"]: r["n"] for r in counts.filter(magnitude >= least).collect()}
@@ -86,32 +101,85 @@ class WordClasses:
         return np.fromiter(map(memo.__getitem__, text_words), dtype=np.int64, count=len(text_words))
 
 
-def learn_classes(texts: list[list[str]], frequent: list[str]) -> WordClasses:
-    """Group words by the documents of a sample in which they occur together."""
-    first = WordClasses(dict.fromkeys(frequent, 0))
-    units = [[first.unit(w) for w in t[:-1]] for t in texts]
-    names = [u for u, _ in Counter(u for t in units for u in t).most_common(2 * FREQUENT)]
-    index = {u: i for i, u in enumerate(names)}
-    m = np.zeros((len(names), len(texts)), dtype=np.float32)
-    for d, t in enumerate(units):
-        for u, n in Counter(t).items():
-            if u in index:
-                m[index[u], d] = np.sqrt(n)
+def ranked(counts: dict[str, int]) -> list[str]:
+    return sorted(counts, key=lambda w: (-counts[w], w))
+
+
+def learn_units(counts: DataFrame, common: dict[str, int]) -> WordClasses:
+    """Numbers for frequent words and endings: 0 for all others, 1 for the end token, then by count."""
+    frequent = [w for w in ranked(common)[:FREQUENT] if w != END]
+    rest = counts.filter(~F.col("word").isin([*frequent, END]))
+    endings = rest.groupBy(F.concat(F.lit(" "), F.right("word", F.lit(2))).alias("word")).agg(F.sum("n").alias("n"))
+    found = {w: common[w] for w in frequent} | common_words(endings, FREQUENT)
+    return WordClasses({END: 1} | {u: i for i, u in enumerate(ranked(found), 2)})
+
+
+def number_texts(docs: DataFrame, text: str, units: WordClasses) -> DataFrame:
+    """(turn, units): the unit numbers of each text as 16-bit integers, dealt over the turns."""
+
+    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        done = 0
+        for batch in batches:
+            found = [units.of(words(t)).astype(np.uint16).tobytes() for t in batch["text"]]
+            yield pd.DataFrame({"turn": (done + np.arange(len(found))) % TURNS, "units": found})
+            done += len(found)
+
+    return docs.select(F.col(text).alias("text")).mapInPandas(number, "turn int, units binary")
+
+
+def in_shares(vector: np.ndarray) -> pd.DataFrame:
+    """A task's numbers as rows for :func:`summed`."""
+    return pd.DataFrame({"at": range(SHARES), "numbers": [v.astype(np.float64).tobytes() for v in np.array_split(vector, SHARES)]})
+
+
+def summed(shares: DataFrame) -> np.ndarray:
+    """The sum of all tasks' vectors; only the sum reaches the driver."""
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(v) for v in rows["numbers"])
+        return pd.DataFrame({"at": rows["at"].iloc[:1], "numbers": [total.tobytes()]})
+
+    found = shares.groupBy("at").applyInPandas(add, "at int, numbers binary").collect()
+    return np.concatenate([np.frombuffer(x["numbers"]) for x in sorted(found, key=lambda x: x["at"])])
+
+
+def count_neighbours(numbered: DataFrame, n_units: int) -> np.ndarray:
+    """How often each unit stands near units of each context group, in all texts."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(n_units * CONTEXTS)
+        for batch in batches:
+            flat = np.frombuffer(b"".join(batch["units"]), dtype=np.uint16).astype(np.int64)
+            place = np.cumsum(flat == 1) - (flat == 1)  # the text that a word belongs to
+            for apart in range(1, NEAR + 1):
+                same = place[apart:] == place[:-apart]
+                a, b = flat[:-apart][same], flat[apart:][same]
+                for one, other in ((a, b), (b, a)):
+                    total += np.bincount(one * CONTEXTS + other % CONTEXTS, minlength=len(total))
+        yield in_shares(total)
+
+    return summed(numbered.select("units").mapInPandas(count, "at int, numbers binary")).reshape(n_units, CONTEXTS)
+
+
+def learn_classes(near: np.ndarray) -> np.ndarray:
+    """The class of each unit: units with like neighbours share one."""
+    m = np.sqrt(near[2:])
     m /= np.linalg.norm(m, axis=0, keepdims=True) + 1e-6
     _, axes = np.linalg.eigh(m.T @ m)
     points = m @ axes[:, -16:]
     points /= np.linalg.norm(points, axis=1, keepdims=True) + 1e-6
-    count = max(min(CLASSES - 1, len(points)), 1)
-    centres = points[np.linspace(0, len(points) - 1, count).astype(int)] if len(points) else np.zeros((1, 16))
-    for _ in range(15 if len(points) else 0):
+    nearest = np.zeros(len(points), dtype=np.int64)
+    if len(points):
+        count = min(CLASSES - 1, len(points))
+        centres = points[np.linspace(0, len(points) - 1, count).astype(int)]
+        for _ in range(15):
+            nearest = (points @ centres.T).argmax(axis=1)
+            for k in range(count):
+                if (nearest == k).any():
+                    centres[k] = points[nearest == k].mean(axis=0)
+            centres /= np.linalg.norm(centres, axis=1, keepdims=True) + 1e-6
         nearest = (points @ centres.T).argmax(axis=1)
-        for k in range(count):
-            if (nearest == k).any():
-                centres[k] = points[nearest == k].mean(axis=0)
-        centres /= np.linalg.norm(centres, axis=1, keepdims=True) + 1e-6
-    nearest = (points @ centres.T).argmax(axis=1) if len(points) else []
-    known = dict.fromkeys(frequent, 0) | {u: int(k) for u, k in zip(names, nearest)}
-    return WordClasses(known | {END: CLASSES - 1})
+    return np.concatenate([[0, CLASSES - 1], nearest])
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -129,6 +197,21 @@ class GatedNetwork:
             "input": r.normal(0, 0.3, (CLASSES + 1, 3 * HIDDEN)), "gates": r.normal(0, scale, (HIDDEN, 2 * HIDDEN)),
             "new": r.normal(0, scale, (HIDDEN, HIDDEN)), "output": r.normal(0, scale, (HIDDEN, CLASSES)), "bias": np.zeros((1, CLASSES))}
         self.weights = {k: v.astype(np.float32) for k, v in self.weights.items()}
+        self.means = {k: np.zeros_like(v) for k, v in self.weights.items()}
+        self.squares = {k: np.zeros_like(v) for k, v in self.weights.items()}
+        self.updates = 0.0
+
+    def state(self) -> np.ndarray:
+        """Everything that training changes, as one vector."""
+        return np.concatenate([*(v.ravel() for part in (self.weights, self.means, self.squares) for v in part.values()), [self.updates]])
+
+    def restore(self, state: np.ndarray) -> None:
+        at = 0
+        for part in (self.weights, self.means, self.squares):
+            for k, v in part.items():
+                part[k] = state[at:at + v.size].reshape(v.shape).astype(np.float32)
+                at += v.size
+        self.updates = float(state[at])
 
     def step(self, before: np.ndarray, h: np.ndarray):
         w = self.weights
@@ -143,56 +226,59 @@ class GatedNetwork:
         z -= z.max(axis=1, keepdims=True)
         return z - np.log(np.exp(z).sum(axis=1, keepdims=True))
 
-    def train(self, stream: np.ndarray, lanes: int = 128, window: int = 24, updates: int = 400, rate: float = 0.01) -> None:
-        """Truncated backpropagation over a stream of classes in which texts end with the end class."""
-        length = len(stream) // lanes
-        if length < 2:
-            return
-        rows = stream[:lanes * length].reshape(lanes, length)
+    def train(self, stream: np.ndarray, rate: float = 0.01, window: int = 24) -> None:
+        """Truncated backpropagation over all of a stream of classes in which texts end with the end class.
+
+        The stream is cut into lanes that are read side by side. Each starts with the
+        last class of the one before; the last lane is filled up from the start.
+        """
+        lanes = max(1, min(len(stream) // window, max(128, min(512, len(stream) // (100 * window)))))
+        length = -(-len(stream) // lanes)
+        rows = np.take(stream, np.arange(lanes)[:, None] * length + np.arange(-1, length), mode="wrap")
         h = np.zeros((lanes, HIDDEN), dtype=np.float32)
-        m = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        v2 = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        at = 0
-        for update in range(1, updates + 1):
-            if at + 1 >= length:
-                at, h = 0, np.zeros_like(h)
-            part = rows[:, at:at + window + 1]
-            h, slopes = self.slopes(part, h)
-            at += window
+        for at in range(0, length, window):
+            h, slopes = self.slopes(rows[:, at:at + window + 1], h)
+            self.updates += 1
             for k, g in slopes.items():
-                m[k] = 0.9 * m[k] + 0.1 * g
-                v2[k] = 0.99 * v2[k] + 0.01 * g * g
-                self.weights[k] -= rate * min(1, 4 * (1 - update / (updates + 1))) * (m[k] / (1 - 0.9**update)) / (np.sqrt(v2[k] / (1 - 0.99**update)) + 1e-6)
+                self.means[k] = 0.9 * self.means[k] + 0.1 * g
+                self.squares[k] = 0.99 * self.squares[k] + 0.01 * g * g
+                mean, square = self.means[k] / (1 - 0.9**self.updates), self.squares[k] / (1 - 0.99**self.updates)
+                self.weights[k] -= rate * mean / (np.sqrt(square) + 1e-6)
 
     def slopes(self, part: np.ndarray, h: np.ndarray):
         """State after a window of classes, and the loss's slope for each weight."""
-        w, past = self.weights, []
+        w, past, states = self.weights, [], []
         for t in range(part.shape[1] - 1):
             fresh = part[:, t] == CLASSES - 1
             before = np.where(fresh, CLASSES, part[:, t])
             h = np.where(fresh[:, None], np.float32(0), h)
             after, gates, new = self.step(before, h)
-            past.append((before, fresh, h, gates, new, after))
+            past.append((before, fresh, h, gates, new))
+            states.append(after)
             h = after
+        every = np.concatenate(states)
+        d = np.exp(self.log_softmax(every))
+        d[np.arange(len(d)), part[:, 1:].T.ravel()] -= 1
+        d /= len(d)
         g = {k: np.zeros_like(v) for k, v in w.items()}
-        back, n = np.zeros_like(h), part.shape[0] * max(len(past), 1)
+        g["output"] += every.T @ d
+        g["bias"] += d.sum(axis=0)
+        ahead = (d @ w["output"].T).reshape(len(past), *h.shape)
+        back, inputs = np.zeros_like(h), np.zeros((len(past), len(h), 3 * HIDDEN), dtype=h.dtype)
         for t in range(len(past) - 1, -1, -1):
-            before, fresh, h0, gates, new, after = past[t]
-            d = np.exp(self.log_softmax(after))
-            d[np.arange(len(d)), part[:, t + 1]] -= 1
-            d /= n
-            g["output"] += after.T @ d
-            g["bias"] += d.sum(axis=0)
-            back = back + d @ w["output"].T
+            _, fresh, h0, gates, new = past[t]
+            back = back + ahead[t]
             keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
             d_new = back * (1 - keep) * (1 - new * new)
             d_held = d_new @ w["new"].T
             d_gates = np.hstack([back * (h0 - new), d_held * h0]) * gates * (1 - gates)
             g["new"] += (reset * h0).T @ d_new
             g["gates"] += h0.T @ d_gates
-            np.add.at(g["input"], before, np.hstack([d_gates, d_new]))
+            inputs[t, :, :2 * HIDDEN], inputs[t, :, 2 * HIDDEN:] = d_gates, d_new
             back = back * keep + d_held * reset + d_gates @ w["gates"].T
             back[fresh] = 0
+        chosen = np.concatenate([p[0] for p in past])[:, None] == np.arange(CLASSES + 1)
+        g["input"] += chosen.astype(h.dtype).T @ inputs.reshape(len(chosen), -1)
         return h, g
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
@@ -213,27 +299,57 @@ class GatedNetwork:
         return result
 
 
+def train_network(numbered: DataFrame, class_of: np.ndarray, n_train: int) -> GatedNetwork:
+    """A network that has seen every text of ``numbered``, which hold ``n_train`` words, at least once.
+
+    Each turn takes a part of the texts of every task; in a small corpus it takes all of them.
+    """
+    network = GatedNetwork()
+    passes = -(-LEAST_WORDS // n_train)
+    turns = TURNS if passes == 1 else min(passes, TURNS)
+    repeats = -(-passes // turns) if passes > 1 else 1
+    for turn in range(turns):
+        state, rate = network.state(), 0.01 * (1 - turn / turns)
+
+        def train(batches: Iterator[pd.DataFrame], state=state, rate=rate) -> Iterator[pd.DataFrame]:
+            own, seen = GatedNetwork(), 0
+            own.restore(state)
+            for batch in batches:
+                stream = class_of[np.frombuffer(b"".join(batch["units"]), dtype=np.uint16)]
+                for _ in range(repeats if len(stream) else 0):
+                    own.train(stream, rate)
+                seen += len(stream)
+            if seen:
+                yield in_shares(np.append(own.state(), 1.0) * seen)
+
+        texts = numbered.filter(F.col("turn") == turn) if passes == 1 else numbered
+        total = summed(texts.select("units").coalesce(max(1, n_train // TASK_WORDS)).mapInPandas(train, "at int, numbers binary"))
+        network.restore(total[:-1] / total[-1])
+    return network
+
+
 RESULT = "n_tokens long, classes double, counted double, known long, rare array<string>"
 
 
-def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", key: str = "doc_id", into: str = "likelihood",
-                sample: int = 1500) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", into: str = "likelihood") -> DataFrame:
     """``docs`` without ``text``, with a struct ``into``: n_tokens, n_known, train_tokens, base_score, score.
 
     Scores are log10 probabilities. ``base_score`` is that of smoothed word counts
-    alone. All texts of ``training`` are counted; the network and the word classes
-    learn from at most ``sample`` of them. A null or empty text is its end token. With no
-    training text every word is unknown.
+    alone. Word counts, word classes and the network learn from all texts of
+    ``training``. A null or empty text is its end token. With no training text every
+    word is unknown.
     """
     counts = saved(count_words(training, text), "word-counts")
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     n_train, n_words = int(totals[0]), int(totals[1])
     common = common_words(counts)
-    texts = [words(r[0]) for r in bounded_sample(training, sample, key=key).select(text).collect()]
-    classes = learn_classes(texts, [w for w in sorted(common, key=lambda w: (-common[w], w))[:FREQUENT] if w != END])
-    network = GatedNetwork()
-    if texts:
-        network.train(np.concatenate([classes.of(t) for t in texts]))
+    units = learn_units(counts, common)
+    class_of, network = np.array([0, CLASSES - 1]), GatedNetwork()
+    if n_train:
+        numbered = saved(number_texts(training, text, units), "numbered-texts")
+        class_of = learn_classes(count_neighbours(numbered.coalesce(max(1, n_train // TASK_WORDS)), len(units.known) + 1))
+        network = train_network(numbered, class_of, n_train)
+    classes = WordClasses({u: int(class_of[i]) for u, i in units.known.items()})
 
     in_class = F.pandas_udf(lambda w: pd.Series(classes.of(list(w))), "long")
     sums = counts.groupBy(in_class("word").alias("class")).agg(F.sum(F.col("n") + SMOOTHING).alias("total")).collect()

@@ -260,6 +260,22 @@ def test_likelihood_counts_and_beats_word_counts(spark):
     assert sum(x["score"] for x in held) > sum(x["base_score"] for x in held)
 
 
+def test_likelihood_learns_from_every_text(spark, monkeypatch):
+    r = random.Random(10)
+    kinds = [[f"{k}{i}" for i in range(40)] for k in ("ka", "lo", "mi")]
+    docs = table(spark, [sentence(r, kinds[i % 3], 60) for i in range(2000)])
+    counts = likelihood.count_words(docs)
+    units = likelihood.learn_units(counts, likelihood.common_words(counts))
+    numbered = likelihood.number_texts(docs, "text", units)
+    near = likelihood.count_neighbours(numbered, len(units.known) + 1)
+    assert near.sum() == 2000 * 2 * (60 + 59 + 58)
+    # Every turn has its own texts, and together they are all texts.
+    assert sum(len(x["units"]) // 2 for x in numbered.filter(F.col("turn") < likelihood.TURNS).collect()) == 2000 * 61
+    monkeypatch.setattr(likelihood, "LEAST_WORDS", 1)
+    trained = likelihood.train_network(numbered, likelihood.learn_classes(near), 2000 * 61)
+    assert trained.updates >= likelihood.TURNS
+
+
 def test_network_slopes_match_differences():
     network = likelihood.GatedNetwork()
     network.weights = {k: w.astype(np.float64) for k, w in network.weights.items()}
