@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rsvpcast.llm import contamination, language, likelihood, pieces, privacy, simhash, tokens, toxicity
+from rsvpcast.llm import contamination, language, likelihood, pieces, privacy, repeats, resampling, simhash, tokens, toxicity
 from rsvpcast.llm.common import fold, read_table
 
 
@@ -80,3 +80,16 @@ def document_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:
     held_out = fold("doc_id", 10) == 0
     scored = likelihood.score_texts(docs, docs.filter(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "likelihood.*")
+
+
+def document_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's bytes, those removed because an earlier document holds them, and a digest of the rest."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    found = repeats.without_repeats(docs)
+    return found.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "repeats.n_removed", "repeats.n_spans",
+                        F.sha2("repeats.kept", 256).alias("kept_sha256"))
+
+
+def document_resampling(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much every document resembles the benchmark, and the tenth drawn by it."""
+    return resampling.resample(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
