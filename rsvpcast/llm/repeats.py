@@ -20,17 +20,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rsvpcast.llm.common import saved
 
 MATCH = 50
 # Length of the strings that anchors are hashes of.
-CORE = 32
+CORE = 24
 # Windows in a snippet, at most; a snippet's marked windows are the bits of a long.
 SNIPPET = 32
-# An anchor with more snippets is dealt by whole windows.
+# An anchor with more different snippets is dealt by whole windows.
 CROWD = 100_000
 # Windows hashed, and bytes sorted into one transform, at a time.
 BLOCK = 1 << 19
@@ -51,9 +52,7 @@ def core_hashes(data: np.ndarray) -> np.ndarray:
     found = data.astype(np.uint64)
     for size in (1, 2, 4):
         found = found[:-size] | (found[size:] << np.uint64(8 * size))
-    for size in (8, 16):
-        found = blend(found[:-size], found[size:])
-    return found
+    return blend(blend(found[:-16], found[8:-8]), found[16:])
 
 
 def least(values: np.ndarray, width: int) -> np.ndarray:
@@ -64,17 +63,16 @@ def least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - size)], values[width - size:])
 
 
-def snippets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per block of binary ``texts``: its bytes, its window hashes, and per snippet the text, the first window
-    in the block, the number of windows and the anchor."""
+def snippets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per block of binary ``texts``: its bytes, and per snippet the text, the first window in the block, the
+    number of windows and the anchor."""
     if not len(texts):
         return
     _, offsets, data = texts.buffers()
     edges = np.frombuffer(offsets, dtype=np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
     for start in range(int(edges[0]), int(edges[-1]) - MATCH + 1, BLOCK):
         block = np.frombuffer(data, dtype=np.uint8)[start:min(start + BLOCK + MATCH - 1, edges[-1])]
-        cores = core_hashes(block)
-        anchors = least(cores, MATCH - CORE + 1)
+        anchors = least(core_hashes(block), MATCH - CORE + 1)
         n = len(anchors)
         text = np.repeat(np.arange(len(texts)), np.diff(np.clip(edges, start, start + n)))
         inside = np.arange(start, start + n) + MATCH <= edges[text + 1]
@@ -86,7 +84,7 @@ def snippets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarr
         size = np.diff(np.append(begin, n))
         real = inside[begin]
         begin, size = begin[real], size[real]
-        yield block, blend(cores[:n], cores[MATCH - CORE:]), text[begin], begin, size, anchors[begin]
+        yield block, text[begin], begin, size, anchors[begin]
 
 
 def position(texts: pa.Array, text: np.ndarray, block: int, begin: np.ndarray) -> np.ndarray:
@@ -95,58 +93,95 @@ def position(texts: pa.Array, text: np.ndarray, block: int, begin: np.ndarray) -
     return edges[0] + block * BLOCK + begin - edges[text]
 
 
-def anchor_rows(texts: DataFrame) -> DataFrame:
-    """(anchor, place) of every snippet of ``texts`` (place, body)."""
+ANCHORS = "anchor long, mark long"
+
+
+def as_batch(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns.values()], names=list(columns))
+
+
+def spread(anchor: np.ndarray, mark: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each anchor begins in sorted ``anchor``, and whether it has several marks."""
+    begin = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])) if len(anchor) else np.zeros(0, dtype=np.int64)
+    if not len(begin):
+        return begin, np.zeros(0, dtype=bool)
+    return begin, np.minimum.reduceat(mark, begin) != np.maximum.reduceat(mark, begin)
+
+
+def batch_anchors(texts: DataFrame, shared: bool) -> DataFrame:
+    """Anchors of ``texts`` (mark, body): those that several texts of one batch share, with each of these
+    texts; or else all anchors of a batch, once each.
+
+    However common an anchor is, only one row a batch is left to compare with other batches.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place = batch.column("place").to_numpy(zero_copy_only=False)
-            for _, _, text, _, _, anchor in snippets(batch.column("body")):
-                yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(place[text])], names=["anchor", "place"])
+            marks = batch.column("mark").to_numpy(zero_copy_only=False)
+            parts = [(anchor.view(np.int64), marks[text]) for _, text, _, _, anchor in snippets(batch.column("body"))]
+            if not parts:
+                continue
+            anchor, mark = map(np.concatenate, zip(*parts))
+            order = np.argsort(anchor)
+            anchor, mark = anchor[order], mark[order]
+            begin, several = spread(anchor, mark)
+            keep = np.repeat(several, np.diff(np.append(begin, len(anchor)))) if shared else begin
+            yield as_batch(anchor=anchor[keep], mark=mark[keep])
 
-    return texts.mapInArrow(find, "anchor long, place long")
+    return texts.mapInArrow(find, ANCHORS)
 
 
-SNIPPET_ROWS = "place long, mark long, start int, anchor long, windows int, body binary"
+def shared_anchors(texts: DataFrame) -> DataFrame:
+    """(anchor, mark) of the anchors that different texts share. A pair can occur twice."""
 
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        anchor, mark = np.zeros((2, 0), dtype=np.int64)
+        for batch in batches:
+            anchor = np.concatenate([anchor, batch.column("anchor").to_numpy()])
+            mark = np.concatenate([mark, batch.column("mark").to_numpy()])
+            begin, several = spread(anchor, mark)
+            if not len(begin):
+                continue
+            # The last anchor may go on in the next batch.
+            keep = np.repeat(several, np.diff(np.append(begin, len(anchor))))[:begin[-1]]
+            yield as_batch(anchor=anchor[:begin[-1]][keep], mark=mark[:begin[-1]][keep])
+            anchor, mark = anchor[begin[-1]:], mark[begin[-1]:]
+        if spread(anchor, mark)[1].any():
+            yield as_batch(anchor=anchor, mark=mark)
 
-def snippet_rows(texts: DataFrame) -> DataFrame:
-    """Snippets of ``texts`` (place, mark, body, shared, crowded) whose anchor is in ``shared``.
+    one = batch_anchors(texts, shared=False).repartition("anchor").sortWithinPartitions("anchor")
+    return one.mapInArrow(find, ANCHORS).union(batch_anchors(texts, shared=True))
 
-    Those whose anchor is in ``crowded`` are cut into single windows with a hash of the whole window as anchor.
-    """
+
+SNIPPETS = "mark long, place long, start int, anchor long, windows int, body binary"
+
+
+def snippet_rows(texts: DataFrame) -> DataFrame:
+    """Snippets of ``texts`` (mark, place, body, shared) whose anchor is in the list ``shared``."""
 
     def chosen(anchor: np.ndarray, text: np.ndarray, lists: pa.Array) -> np.ndarray:
         """Whether each anchor is in the list of its text."""
         if not len(text):
             return np.zeros(0, dtype=bool)
         lists, text = lists.slice(text[0], text[-1] - text[0] + 1), text - text[0]
-        flat = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+        flat = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
         owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
-        return np.isin(blend(anchor, text.astype(np.uint64)), blend(flat.view(np.uint64), owner.astype(np.uint64)))
+        return np.isin(blend(anchor, text.astype(np.uint64)), blend(flat, owner.astype(np.uint64)))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("body")
-            place, mark = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("place", "mark"))
-            for number, (block, whole, text, begin, size, anchor) in enumerate(snippets(texts)):
-                crowded = chosen(anchor, text, batch.column("crowded"))
-                shared = chosen(anchor, text, batch.column("shared")) & ~crowded
-                step = np.arange(size[crowded].sum()) - np.repeat(np.cumsum(size[crowded]) - size[crowded], size[crowded])
-                single = np.repeat(begin[crowded], size[crowded]) + step
-                text = np.concatenate([text[shared], np.repeat(text[crowded], size[crowded])])
-                anchor = np.concatenate([anchor[shared], whole[single]])
-                begin = np.concatenate([begin[shared], single])
-                size = np.concatenate([size[shared], np.ones(len(single), dtype=np.int64)])
+            mark, place = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("mark", "place"))
+            for number, (block, text, begin, size, anchor) in enumerate(snippets(texts)):
+                keep = chosen(anchor, text, batch.column("shared"))
+                text, begin, size, anchor = text[keep], begin[keep], size[keep], anchor[keep]
                 ends = np.concatenate([[0], np.cumsum(size + MATCH - 1)])
                 source = np.arange(ends[-1]) + np.repeat(begin - ends[:-1], np.diff(ends))
                 body = pa.Array.from_buffers(pa.binary(), len(begin), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(block[source])])
-                start = position(texts, text, number, begin).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(place[text]), pa.array(mark[text]), pa.array(start), pa.array(anchor.view(np.int64)),
-                     pa.array(size.astype(np.int32)), body], names=["place", "mark", "start", "anchor", "windows", "body"])
+                yield as_batch(mark=mark[text], place=place[text], start=position(texts, text, number, begin).astype(np.int32),
+                               anchor=anchor.view(np.int64), windows=size.astype(np.int32), body=body)
 
-    return texts.mapInArrow(cut, SNIPPET_ROWS)
+    return texts.mapInArrow(find, SNIPPETS)
 
 
 class RunIndex:
@@ -225,46 +260,66 @@ def marked_windows(data: np.ndarray, sizes: np.ndarray, first: np.ndarray) -> np
     return np.bincount(text, weights=np.exp2(sizes[text] - index.left[window]), minlength=len(sizes)).astype(np.int64)
 
 
-def compare_snippets(distinct: DataFrame) -> DataFrame:
-    """(anchor, body_mark, first, marked) of different snippets (anchor, body, first).
+COMPARED = "anchor long, body_mark long, first long, marked long, body binary"
+
+
+def compare_snippets(distinct: DataFrame, crowd: int) -> DataFrame:
+    """(anchor, body_mark, first, marked, body) of different snippets (anchor, body, first).
 
     ``first`` is the least place that holds the whole snippet, ``marked`` has the bits of the windows that
-    an even smaller place holds.
+    an even smaller place holds. Snippets of anchors that have more than ``crowd`` of them come back with
+    their ``body`` and without bits; the others without ``body``.
     """
 
-    def compare(anchor: np.ndarray, bodies: pa.Array, first: np.ndarray) -> np.ndarray:
+    def compare(table: pa.Table, crowded: int | None) -> pa.RecordBatch:
+        anchor, mark, first = (table.column(c).to_numpy() for c in ("anchor", "body_mark", "first"))
+        body = table.column("body").combine_chunks()
+        _, group, sizes = np.unique(anchor, return_inverse=True, return_counts=True)
+        open_ones = (sizes[group] > crowd) | (anchor == crowded if crowded is not None else False)
+        several = (sizes[group] > 1) & ~open_ones
         marked = np.zeros(len(anchor), dtype=np.int64)
-        _, group, copies = np.unique(anchor, return_inverse=True, return_counts=True)
-        several = copies[group] > 1
         if several.any():
-            some = bodies.filter(pa.array(several))
+            some = body.filter(pa.array(several))
             data = np.frombuffer(b"".join(some.to_pylist()), dtype=np.uint8)
-            marked[several] = marked_windows(data, np.array([len(b) for b in some.to_pylist()]), first[several])
-        return marked
+            marked[several] = marked_windows(data, pc.binary_length(some).to_numpy().astype(np.int64), first[several])
+        kept = pc.if_else(pa.array(open_ones), body, pa.scalar(None, pa.binary()))
+        return as_batch(anchor=anchor, body_mark=mark, first=first, marked=marked, body=kept)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def flush(table: pa.Table) -> pa.RecordBatch:
-            anchor, mark, first = (table.column(c).to_numpy() for c in ("anchor", "body_mark", "first"))
-            marked = compare(anchor, table.column("body").combine_chunks(), first)
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in (anchor, mark, first, marked)], names=["anchor", "body_mark", "first", "marked"])
-
         kept: list[pa.RecordBatch] = []
+        crowded = None
         for batch in batches:
             if not batch.num_rows:
                 continue
-            anchor = batch.column("anchor").to_numpy()
-            # Rows come sorted by anchor; the last anchor may go on in the next batch.
+            kept.append(batch)
+            if sum(b.num_rows for b in kept) * (MATCH + SNIPPET) < BLOCK * 2:
+                continue
+            # Rows come sorted by anchor; the last one may go on in the next batch.
+            table = pa.Table.from_batches(kept)
+            anchor = table.column("anchor").to_numpy()
             last = int(np.searchsorted(anchor, anchor[-1]))
-            if sum(b.num_rows for b in kept) * (MATCH + SNIPPET) >= BLOCK * 2 and (last or kept[-1].column("anchor")[-1].as_py() != anchor[0]):
-                yield from (flush(t) for t in [pa.Table.from_batches([*kept, batch.slice(0, last)])])
-                kept = [batch.slice(last)]
+            if len(anchor) - last > crowd or anchor[-1] == crowded:
+                yield compare(table, crowded)
+                crowded, kept = anchor[-1], []
             else:
-                kept.append(batch)
+                yield compare(table.slice(0, last), crowded)
+                kept = table.slice(last).to_batches()
         if kept:
-            yield flush(pa.Table.from_batches(kept))
+            yield compare(pa.Table.from_batches(kept), crowded)
+
+    rows = distinct.withColumn("body_mark", F.xxhash64("body")).repartition("anchor").sortWithinPartitions("anchor")
+    return rows.mapInArrow(run, COMPARED)
 
-    sorted_rows = distinct.withColumn("body_mark", F.xxhash64("body")).repartition("anchor").sortWithinPartitions("anchor")
-    return sorted_rows.mapInArrow(run, "anchor long, body_mark long, first long, marked long")
+
+def compare_windows(crowded: DataFrame) -> DataFrame:
+    """(anchor, body_mark, first, marked) as in :func:`compare_snippets`, by grouping whole windows."""
+    starts = F.sequence(F.lit(0), F.octet_length("body") - MATCH)
+    windows = crowded.select("anchor", "body_mark", "first", F.explode(F.transform(
+        starts, lambda i: F.struct(i.alias("bit"), F.substring("body", i + 1, F.lit(MATCH)).alias("window")))).alias("at"))
+    windows = windows.select("anchor", "body_mark", "first", "at.*")
+    least_place = windows.groupBy("window").agg(F.min("first").alias("least"))
+    bit = F.when(F.col("least") < F.col("first"), F.expr("shiftleft(1L, bit)")).otherwise(F.lit(0).cast("long"))
+    return windows.join(least_place, "window").groupBy("anchor", "body_mark", "first").agg(F.sum(bit).alias("marked"))
 
 
 REPEATS = "struct<n_removed:long,n_spans:long,kept:binary>"
@@ -297,25 +352,30 @@ def without_repeats(docs: DataFrame, text: str = "text", into: str = "repeats",
     empty; null ids come after all others; rows with one id do not count against each other.
     An existing column ``into`` is replaced.
     """
-    place = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
+    place = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("place")
     whole = F.coalesce(F.col(text).cast("binary"), F.lit(b""))
-    rows = docs.select(F.struct(*[c for c in docs.columns if c != into]).alias("row"), place.alias("place"), F.xxhash64(whole).alias("mark"))
-    texts = docs.select(place.alias("place"), F.xxhash64(whole).alias("mark"), whole.alias("body")).filter(F.length("body") >= MATCH)
-    anchors = anchor_rows(texts.select("place", "body"))
-    spread = anchors.groupBy("anchor").agg(F.min("place").alias("least"), F.max("place").alias("most"), F.count("*").alias("n"))
-    spread = saved(spread.filter("least < most").select("anchor", (F.col("n") > crowd).alias("crowded")), "shared-anchors")
-    wanted = anchors.join(spread, "anchor").groupBy("place").agg(
-        F.collect_set(F.when(~F.col("crowded"), F.col("anchor"))).alias("shared"),
-        F.collect_set(F.when(F.col("crowded"), F.col("anchor"))).alias("crowded"))
-    found = saved(snippet_rows(texts.join(wanted, "place").select("place", "mark", "body", "shared", "crowded")), "shared-snippets")
-    compared = saved(compare_snippets(found.groupBy("anchor", "body").agg(F.min("place").alias("first"))), "compared-snippets")
-    here = found.select("place", "mark", "start", "windows", "anchor", F.xxhash64("body").alias("body_mark"))
+    mark = F.xxhash64(whole).alias("mark")
+    long = docs.filter(F.length(whole) >= MATCH)
+    # Only the first of equal texts is searched; nothing is left of the others.
+    firsts = saved(long.groupBy(mark).agg(F.min(place).alias("first")), "first-places")
+    shared = shared_anchors(long.select(mark, whole.alias("body"))).groupBy("mark").agg(F.collect_set("anchor").alias("shared"))
+    texts = long.select(mark, place, whole.alias("body")).join(shared.join(firsts, "mark"), "mark").filter("place = first")
+    found = saved(snippet_rows(texts.select("mark", "place", "body", "shared")), "shared-snippets")
+    compared = saved(compare_snippets(found.groupBy("anchor", "body").agg(F.min("place").alias("first")), crowd), "compared-snippets")
+    settled = compared.filter("body is null").drop("body").unionByName(compare_windows(compared.filter("body is not null")))
+    here = found.select("mark", "place", "start", "windows", "anchor", F.xxhash64("body").alias("body_mark"))
     marked = F.when(F.col("place") > F.col("first"), F.expr("shiftleft(1L, windows) - 1")).otherwise(F.col("marked"))
-    repeated = here.join(compared, ["anchor", "body_mark"]).select("place", "mark", "start", marked.alias("marked")).filter("marked <> 0")
-    repeated = repeated.groupBy("place", "mark").agg(F.collect_list(F.struct("start", "marked")).alias("found"))
-    joined = rows.join(repeated, ["place", "mark"], "left")
+    repeated = here.join(settled, ["anchor", "body_mark"]).select("mark", "start", marked.alias("marked")).filter("marked <> 0")
+    repeated = repeated.groupBy("mark").agg(F.collect_list(F.struct("start", "marked")).alias("found"))
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != into]).alias("row"), place, mark)
+    joined = rows.join(firsts.join(repeated, "mark", "left"), "mark", "left")
     body = F.coalesce(F.col("row").getField(text).cast("binary"), F.lit(b""))
-    none = F.lit(0).cast("long")
-    changed = joined.filter("found is not null").select("row.*", F.arrow_udf(cut_out, REPEATS).asNondeterministic()(body, F.col("found")).alias(into))
-    same = joined.filter("found is null").select("row.*", F.struct(none.alias("n_removed"), none.alias("n_spans"), body.alias("kept")).alias(into))
-    return changed.unionByName(same)
+
+    def result(removed: Column, spans: int, kept: Column) -> Column:
+        return F.struct(removed.cast("long").alias("n_removed"), F.lit(spans).cast("long").alias("n_spans"), kept.alias("kept")).alias(into)
+
+    copy = F.coalesce(F.col("place") > F.col("first"), F.lit(False))
+    cut = F.arrow_udf(cut_out, REPEATS).asNondeterministic()(body, F.col("found")).alias(into)
+    plain = F.when(copy, result(F.length(body), 1, F.lit(b""))).otherwise(result(F.lit(0), 0, body)).alias(into)
+    return joined.filter(~copy & F.col("found").isNotNull()).select("row.*", cut).unionByName(
+        joined.filter(copy | F.col("found").isNull()).select("row.*", plain))
