@@ -123,9 +123,10 @@ def batch_anchors(texts: DataFrame, shared: bool) -> DataFrame:
                 continue
             anchor, mark = map(np.concatenate, zip(*parts))
             order = np.argsort(anchor)
-            anchor, mark = anchor[order], mark[order]
-            begin, several = spread(anchor, mark)
+            begin, several = spread(anchor[order], mark[order])
             keep = np.repeat(several, np.diff(np.append(begin, len(anchor)))) if shared else begin
+            # In the order of the texts, in which their marks compress well.
+            keep = np.sort(order[keep])
             yield as_batch(anchor=anchor[keep], mark=mark[keep])
 
     return texts.mapInArrow(find, ANCHORS)
@@ -153,11 +154,16 @@ def shared_anchors(texts: DataFrame) -> DataFrame:
     return one.mapInArrow(find, ANCHORS).union(batch_anchors(texts, shared=True))
 
 
-SNIPPETS = "mark long, place long, start int, anchor long, windows int, body binary"
+SNIPPETS = "mark long, place long, start int, anchor long, body_mark long, lead boolean, body binary"
+# Weights of a snippet's bytes in its hash.
+WEIGHTS = np.cumprod(np.full(MATCH + SNIPPET, FACTORS[0]))
 
 
 def snippet_rows(texts: DataFrame) -> DataFrame:
-    """Snippets of ``texts`` (mark, place, body, shared) whose anchor is in the list ``shared``."""
+    """Snippets of ``texts`` (mark, place, body, shared) whose anchor is in the list ``shared``.
+
+    ``lead`` marks one of the equal snippets of a block, with the least place. Only these need comparing.
+    """
 
     def chosen(anchor: np.ndarray, text: np.ndarray, lists: pa.Array) -> np.ndarray:
         """Whether each anchor is in the list of its text."""
@@ -176,10 +182,18 @@ def snippet_rows(texts: DataFrame) -> DataFrame:
                 keep = chosen(anchor, text, batch.column("shared"))
                 text, begin, size, anchor = text[keep], begin[keep], size[keep], anchor[keep]
                 ends = np.concatenate([[0], np.cumsum(size + MATCH - 1)])
-                source = np.arange(ends[-1]) + np.repeat(begin - ends[:-1], np.diff(ends))
-                body = pa.Array.from_buffers(pa.binary(), len(begin), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(block[source])])
+                if not len(begin):
+                    continue
+                within = np.arange(ends[-1]) - np.repeat(ends[:-1], np.diff(ends))
+                data = block[np.repeat(begin, np.diff(ends)) + within]
+                whole = np.add.reduceat((data.astype(np.uint64) + np.uint64(1)) * WEIGHTS[within], ends[:-1]).view(np.int64)
+                order = np.lexsort((place[text], whole, anchor))
+                new = np.append(True, (np.diff(whole[order]) != 0) | (anchor[order][1:] != anchor[order][:-1]))
+                lead = np.zeros(len(begin), dtype=bool)
+                lead[order[new]] = True
+                body = pa.Array.from_buffers(pa.binary(), len(begin), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
                 yield as_batch(mark=mark[text], place=place[text], start=position(texts, text, number, begin).astype(np.int32),
-                               anchor=anchor.view(np.int64), windows=size.astype(np.int32), body=body)
+                               anchor=anchor.view(np.int64), body_mark=whole, lead=lead, body=body)
 
     return texts.mapInArrow(find, SNIPPETS)
 
@@ -263,19 +277,21 @@ def marked_windows(data: np.ndarray, sizes: np.ndarray, first: np.ndarray) -> np
 COMPARED = "anchor long, body_mark long, first long, marked long, body binary"
 
 
-def compare_snippets(distinct: DataFrame, crowd: int) -> DataFrame:
-    """(anchor, body_mark, first, marked, body) of different snippets (anchor, body, first).
+def compare_snippets(leads: DataFrame, crowd: int) -> DataFrame:
+    """(anchor, body_mark, first, marked, body) of the different ones among snippets (anchor, body_mark, place, body).
 
     ``first`` is the least place that holds the whole snippet, ``marked`` has the bits of the windows that
     an even smaller place holds. Snippets of anchors that have more than ``crowd`` of them come back with
     their ``body`` and without bits; the others without ``body``.
     """
 
-    def compare(table: pa.Table, crowded: int | None) -> pa.RecordBatch:
-        anchor, mark, first = (table.column(c).to_numpy() for c in ("anchor", "body_mark", "first"))
-        body = table.column("body").combine_chunks()
+    def compare(table: pa.Table, crowded: list[int]) -> pa.RecordBatch:
+        anchor, mark, first = (table.column(c).to_numpy() for c in ("anchor", "body_mark", "place"))
+        order = np.lexsort((first, mark, anchor))
+        order = order[np.append(True, (np.diff(mark[order]) != 0) | (np.diff(anchor[order]) != 0))]
+        anchor, mark, first, body = anchor[order], mark[order], first[order], table.column("body").combine_chunks().take(pa.array(order))
         _, group, sizes = np.unique(anchor, return_inverse=True, return_counts=True)
-        open_ones = (sizes[group] > crowd) | (anchor == crowded if crowded is not None else False)
+        open_ones = (sizes[group] > crowd) | np.isin(anchor, crowded)
         several = (sizes[group] > 1) & ~open_ones
         marked = np.zeros(len(anchor), dtype=np.int64)
         if several.any():
@@ -287,7 +303,7 @@ def compare_snippets(distinct: DataFrame, crowd: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: list[pa.RecordBatch] = []
-        crowded = None
+        crowded: list[int] = []
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -298,21 +314,22 @@ def compare_snippets(distinct: DataFrame, crowd: int) -> DataFrame:
             table = pa.Table.from_batches(kept)
             anchor = table.column("anchor").to_numpy()
             last = int(np.searchsorted(anchor, anchor[-1]))
-            if len(anchor) - last > crowd or anchor[-1] == crowded:
+            if len(anchor) - last > crowd or anchor[-1] in crowded:
+                crowded = [*crowded[-1:], int(anchor[-1])]
                 yield compare(table, crowded)
-                crowded, kept = anchor[-1], []
+                kept = []
             else:
                 yield compare(table.slice(0, last), crowded)
                 kept = table.slice(last).to_batches()
         if kept:
             yield compare(pa.Table.from_batches(kept), crowded)
 
-    rows = distinct.withColumn("body_mark", F.xxhash64("body")).repartition("anchor").sortWithinPartitions("anchor")
-    return rows.mapInArrow(run, COMPARED)
+    return leads.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, COMPARED)
 
 
 def compare_windows(crowded: DataFrame) -> DataFrame:
     """(anchor, body_mark, first, marked) as in :func:`compare_snippets`, by grouping whole windows."""
+    crowded = crowded.groupBy("anchor", "body_mark").agg(F.min("first").alias("first"), F.first("body").alias("body"))
     starts = F.sequence(F.lit(0), F.octet_length("body") - MATCH)
     windows = crowded.select("anchor", "body_mark", "first", F.explode(F.transform(
         starts, lambda i: F.struct(i.alias("bit"), F.substring("body", i + 1, F.lit(MATCH)).alias("window")))).alias("at"))
@@ -361,9 +378,9 @@ def without_repeats(docs: DataFrame, text: str = "text", into: str = "repeats",
     shared = shared_anchors(long.select(mark, whole.alias("body"))).groupBy("mark").agg(F.collect_set("anchor").alias("shared"))
     texts = long.select(mark, place, whole.alias("body")).join(shared.join(firsts, "mark"), "mark").filter("place = first")
     found = saved(snippet_rows(texts.select("mark", "place", "body", "shared")), "shared-snippets")
-    compared = saved(compare_snippets(found.groupBy("anchor", "body").agg(F.min("place").alias("first")), crowd), "compared-snippets")
+    compared = saved(compare_snippets(found.filter("lead").select("anchor", "body_mark", "place", "body"), crowd), "compared-snippets")
     settled = compared.filter("body is null").drop("body").unionByName(compare_windows(compared.filter("body is not null")))
-    here = found.select("mark", "place", "start", "windows", "anchor", F.xxhash64("body").alias("body_mark"))
+    here = found.select("mark", "place", "start", (F.octet_length("body") - MATCH + 1).alias("windows"), "anchor", "body_mark")
     marked = F.when(F.col("place") > F.col("first"), F.expr("shiftleft(1L, windows) - 1")).otherwise(F.col("marked"))
     repeated = here.join(settled, ["anchor", "body_mark"]).select("mark", "start", marked.alias("marked")).filter("marked <> 0")
     repeated = repeated.groupBy("mark").agg(F.collect_list(F.struct("start", "marked")).alias("found"))
