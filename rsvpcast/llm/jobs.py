@@ -6,7 +6,7 @@ tables ``documents``, ``labels``, ``benchmark`` and ``conversations`` of that fo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rsvpcast.llm import contamination, language, likelihood, pieces, privacy, repeats, resampling, simhash, tokens, toxicity
@@ -51,8 +51,11 @@ def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """Personal data of every document: counts, positions and a digest of them."""
     found = privacy.find_personal_data(read_table(spark, source_dir, "documents").select("doc_id", "text"))
     base = F.filter("personal", lambda s: s["kind"] < privacy.KINDS.index("term"))
-    counts = [F.size(F.filter("personal", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for k, kind in enumerate(privacy.KINDS[:-1])]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("personal", lambda s: s["kind"] == privacy.KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in privacy.KINDS[:-1]]
     return found.select("doc_id", "personal").select(
         "doc_id", *counts, F.sha2(privacy.span_list(base), 256).alias("base_sha256"), privacy.span_list(F.col("personal")).alias("spans"))
 

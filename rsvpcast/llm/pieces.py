@@ -30,6 +30,8 @@ SPACE = "▁"
 CHUNK = 1 << 15
 # How far a cut may move to a place with fewer states.
 REACH = 64
+# Chunks whose ids are handed on together.
+AT_ONCE = 32
 # The state at a cut where a word starts: no piece lies across it.
 FREE = (0, 0)
 
@@ -179,9 +181,11 @@ def encode_long(texts: DataFrame, model: bytes, size: int) -> DataFrame:
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            ids = [codec(model).between(body, tuple(map(int, entry)), tuple(map(int, leave)), n)
-                   for body, n, entry, leave in zip(b["body"], b["size"], b["entry"], b["leave"])]
-            yield pd.DataFrame({"text_key": b["text_key"], "n": b["n"], "ids": ids})
+            for first in range(0, len(b), AT_ONCE):
+                part = b.iloc[first:first + AT_ONCE]
+                ids = [np.array(codec(model).between(body, tuple(map(int, entry)), tuple(map(int, leave)), n), dtype=np.int32)
+                       for body, n, entry, leave in zip(part["body"], part["size"], part["entry"], part["leave"])]
+                yield pd.DataFrame({"text_key": part["text_key"], "n": part["n"], "ids": ids})
 
     # Long texts are few bytes but much work, so their tasks must not be merged.
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -203,7 +207,8 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", into: str =
 
     @F.pandas_udf("array<int>")
     def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(codec(model).model.encode([t or "" for t in texts], num_threads=1), dtype=object)
+        # Compact arrays: a batch of ids takes eight times the memory as lists.
+        return pd.Series([np.array(codec(model).model.encode(t or ""), dtype=np.int32) for t in texts], dtype=object)
 
     # Called non-deterministic only so that Spark never encodes a text twice.
     docs = docs.drop(into)

@@ -105,16 +105,23 @@ def with_labels(text: Column, spans: Column, labels: Column) -> Column:
     return F.aggregate(spans, start, add, finish)
 
 
+def kinship(text: Column) -> Column:
+    """A hash that near copies of ``text`` mostly share: the least one of its runs of three words."""
+    words = F.split(F.lower(text), WORD_EDGE)
+    runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - 2, F.lit(1))), lambda i: F.xxhash64(F.slice(words, i, 3)))
+    return F.array_min(runs)
+
+
 def disclosing_terms(docs: DataFrame, found: DataFrame, text: str, threshold: float, support: int) -> DataFrame:
     """(term) that reveal an entity of ``found`` according to the whole corpus.
 
-    All numbers count different texts, so a text counts once however often it is
-    copied. ``support`` texts at least have to hold both the term and the entity,
-    wherever they stand. Words inside an entity are not terms of its text.
+    All numbers count groups of near copies, so a text counts once however often it is
+    copied and changed a little. ``support`` groups at least have to hold both the term and
+    the entity, wherever they stand. Words inside an entity are not terms of its text.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
-    mark = F.xxhash64(whole)
-    held = found.select(F.xxhash64("text").alias("mark"), F.explode("spans.value").alias("entity"))
+    mark = kinship(whole)
+    held = found.select(kinship(F.col("text")).alias("mark"), F.explode("spans.value").alias("entity"))
     held = saved(held.select("mark", F.lower("entity").alias("entity")).distinct(), "text-entities")
     entities = held.groupBy("entity").agg(F.count("*").alias("n_entity")).filter(F.col("n_entity") >= support)
     held = saved(held.join(entities, "entity"), "repeated-entities")
@@ -150,7 +157,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", into: str = "persona
     ``kind`` is the index in ``KINDS``. A null text counts as an empty one and
     has no span. Spans of different kinds may overlap. ``threshold`` is the
     share of an entity's information that a term may reveal; ``support`` the number of
-    different texts needed to judge it. An existing column ``into`` is replaced.
+    texts, near copies counted once, needed to judge it. An existing column ``into`` is replaced.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     mark = F.xxhash64(whole)
@@ -166,7 +173,12 @@ def find_personal_data(docs: DataFrame, text: str = "text", into: str = "persona
     texts = prefiltered(docs.select(whole.alias("text"), mark.alias("mark")), F.col("mark"), held, F.col("mark"))
     texts = texts.join(held, "mark").select("mark", spans_of(F.col("text"), pattern, "term").alias("_terms"))
     texts = saved(texts.groupBy("mark").agg(F.first("_terms").alias("_terms")).withColumnRenamed("mark", "_mark"), "term-spans")
-    joined = marked.join(texts, mark == F.col("_mark"), "left").drop("_mark")
+    # Only texts that may hold a term are shuffled.
+    low = F.lit((1 << 20) - 1).cast("long")
+    likely = F.broadcast(texts.select(F.col("_mark").bitwiseAND(low).alias("_low")).distinct())
+    possible = marked.join(likely, mark.bitwiseAND(low) == F.col("_low"), "left_semi").join(texts, mark == F.col("_mark"), "left").drop("_mark")
+    others = marked.join(likely, mark.bitwiseAND(low) == F.col("_low"), "left_anti")
+    joined = possible.unionByName(others, allowMissingColumns=True)
     more = F.coalesce(F.col("_terms"), F.array().cast(f"array<{SPAN}>"))
     return joined.withColumn(into, F.array_sort(F.concat(F.col(into), more))).drop("_terms")
 

@@ -11,7 +11,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from rsvpcast.llm import repair, repeats, resampling
+from rsvpcast.llm import jobs, privacy, repair, repeats, resampling
 
 ODD = ["", " \n", None, "one", "one", "é ß 日本 😀", "x" * 3_000, "y" + "x" * 200, "ab" * 90, "12 34"]
 
@@ -170,3 +170,25 @@ def test_ties_rank_by_id_and_empty_tables_are_empty(spark):
     assert [x["doc_id"] for x in ranked.collect()] == [*range(11, 50, 2), 10, 12, 14, 16, 18]
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert resampling.resample(docs, docs).count() == 0
+
+
+def test_personal_data_job_counts_each_kind(spark, tmp_path):
+    # Made-up addresses and numbers.
+    texts = ["a@b.cd, x@y.zz and 10.0.0.1", "call +1 (555) 010-9999 or 4111 1111 1111 1111", None, "nothing", "1.2.3.4 5.6.7.8 300.1.1.1"]
+    spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = jobs.document_personal_data(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [tuple(x)[1:5] for x in rows] == [(2, 1, 0, 0), (0, 0, 1, 1), (0, 0, 0, 0), (0, 0, 0, 0), (0, 2, 0, 0)]
+
+
+def test_near_copies_keep_their_words(spark):
+    r = random.Random(4)
+    plain = ["".join(r.choice("abcdefgh") for _ in range(6)) for _ in range(400)]
+    shared = " ".join(plain[:19])
+    # Made-up address; "zarquon" stands beside it in unlike texts and nowhere else.
+    near = [f"{shared} {word} one@mail.example" for word in plain[20:26]]
+    unlike = [" ".join([*r.sample(plain, 12), "zarquon", "two@mail.example"]) for _ in range(6)]
+    others = [" ".join(r.sample(plain[30:], 15)) for _ in range(200)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(near + unlike + others)], "doc_id long, text string")
+    clean = [x["text"] for x in privacy.sanitise(docs).orderBy("doc_id").collect()]
+    assert clean[:6] == [t.replace("one@mail.example", "[EMAIL]") for t in near]
+    assert not any("zarquon" in t or "@" in t for t in clean) and clean[12:] == others
