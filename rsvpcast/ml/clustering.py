@@ -34,9 +34,12 @@ def sample_rows(df: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SA
 
 
 def fit_kmeans(vectors: DataFrame, k: int, seed: int, max_iter: int = MAX_ITER, tol: float = TOLERANCE) -> KMeansModel:
-    """k-means with squared Euclidean distance on the ``words`` arrays."""
+    """k-means with squared Euclidean distance on the ``words`` arrays.
+
+    Rows are compared one by one, as the solver for blocks fails when ``k`` exceeds the distinct vectors.
+    """
     km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
-                predictionCol="prediction", distanceMeasure="euclidean")
+                predictionCol="prediction", distanceMeasure="euclidean", solver="row")
     return km.fit(as_vectors(vectors))
 
 
