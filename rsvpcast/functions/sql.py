@@ -37,7 +37,17 @@ SQL_FUNCTIONS = {
         "OR coalesce(contains(lower(location), lower(state)), false) "
         "OR coalesce(contains(lower(location), lower(country)), false) THEN 1 ELSE 0 END",
     ),
+    "start_month": ("ts TIMESTAMP_NTZ", "INT", "month(ts)"),
     "start_dayofweek": ("ts TIMESTAMP_NTZ", "INT", "weekday(ts) + 1"),
+    "start_hour": ("ts TIMESTAMP_NTZ", "INT", "hour(ts)"),
+    "age": ("birth_year STRING, as_of TIMESTAMP_NTZ", "INT", "year(as_of) - strict_int(birth_year)"),
+    "member_years": ("joined_at STRING, as_of TIMESTAMP_NTZ", "INT", "year(as_of) - year(parse_start_time(joined_at))"),
+    "days_ahead": ("since TIMESTAMP_NTZ, until TIMESTAMP_NTZ", "INT", "datediff(to_date(until), to_date(since))"),
+    "elapsed_days": ("since TIMESTAMP_NTZ, until TIMESTAMP_NTZ", "INT", "CAST(timestampdiff(DAY, since, until) + 1 AS INT)"),
+    "pack_common_words": (
+        "line STRING", "STRING",
+        "translate(regexp_replace(regexp_extract(line, '(?s)^(?:[^,]*,){9}(.*)$', 1), '^,+', ''), ',', '|')",
+    ),
 }
 
 

@@ -269,6 +269,7 @@ def feature_rows(
     country_levels: DataFrame,
     as_of: dt.datetime,
     keep: list[str] | None = None,
+    friend_rsvp_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Feature rows of ``pairs``: label, ids, ``keep`` columns and the 33 features as doubles.
 
@@ -276,12 +277,13 @@ def feature_rows(
     the event columns creator, start_time, event_city, event_state,
     event_country. Pairs of users without a profile, or of events without all
     four RSVP kinds, are dropped. ``user_age`` stays NULL where unknown; see
-    ``impute_age``.
+    ``impute_age``. ``friend_rsvp_counts`` may be given if it is known for all pairs.
     """
     keep = keep or []
     # Friend RSVPs are counted for the distinct input pairs before any lookup,
     # so the expansion runs once on the smallest key set.
-    friend_rsvp_counts = pair_friend_rsvp_counts(pairs, edges, status)
+    if friend_rsvp_counts is None:
+        friend_rsvp_counts = pair_friend_rsvp_counts(pairs, edges, status)
     # Lookups hold one row per key; a hot user or event on the pair side is
     # split by adaptive execution's skew-join handling.
     # Joins are grouped by key (event, then user) so consecutive joins reuse

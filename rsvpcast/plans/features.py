@@ -9,6 +9,7 @@ from rsvpcast import schemas
 from rsvpcast.functions import profile as P
 from rsvpcast.functions import times as T
 from rsvpcast.operators import features as FT
+from rsvpcast.operators import history as H
 from rsvpcast.plans.inputs import EventData
 
 FLAGS = schemas.RSVP_FLAGS
@@ -150,9 +151,19 @@ def event_profile_features(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def training_feature_rows(data: EventData) -> DataFrame:
-    """Feature rows of every distinct training row, ages not yet imputed."""
-    pairs = FT.labelled_pairs(data.train_rows, data.latest_events, data.as_of).select(
+def rsvp_counts_at_invite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each training row, the event's, user's and friends' RSVPs known when the invitation was sent."""
+    data = EventData(spark, source_dir)
+    rows = data.train_rows.withColumn("at", H.seconds(T.parse_invite_time("time_stamp")))
+    rsvps, edges = (H.first_seen(data.log(topic), topic) for topic in ("event_attendees", "user_friends"))
+    found = H.rsvp_counts_at(rows, rsvps, edges)
+    names = [name.format(flag) for name in ("event_{}_user_count", "user_{}_event_count", "user_{}_friends_count") for flag in FLAGS]
+    return found.select(*schemas.TRAIN_FIELDS, *names)
+
+
+def training_feature_rows(data: EventData, train: DataFrame | None = None) -> DataFrame:
+    """Feature rows of ``train``, by default every distinct training row, ages not yet imputed."""
+    pairs = FT.labelled_pairs(data.train_rows if train is None else train, data.latest_events, data.as_of).select(
         "user_id", "event_id", "invited", "time_stamp", "interested", "user_interested",
         *FT.PAIR_EVENT_COLUMNS,
     )

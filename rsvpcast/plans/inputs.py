@@ -6,7 +6,7 @@ import datetime as dt
 from contextlib import contextmanager
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rsvpcast import schemas
@@ -33,23 +33,31 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def utc(moment: dt.datetime) -> Column:
+    """A UTC time without zone as a point in time, whatever the session's time zone."""
+    return F.lit(f"{moment:%Y-%m-%d %H:%M:%S}Z").cast("timestamp")
+
+
 class EventData:
     """Lazily built DataFrames over one folder of input tables.
 
     Properties are plans, not data: each is built once per object and reused by
-    every consumer in the job, so Catalyst sees one shared lineage.
+    every consumer in the job, so Catalyst sees one shared lineage. With ``until``
+    (UTC), all of them see only messages that arrived before it.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF):
+    def __init__(self, spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, until: dt.datetime | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.as_of = as_of
+        self.until = until
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(table_path(self.source_dir, name))
 
     def log(self, topic: str) -> DataFrame:
-        return self.table(TOPIC_TABLES[topic])
+        messages = self.table(TOPIC_TABLES[topic])
+        return messages if self.until is None else messages.filter(F.col("arrived_at") < utc(self.until))
 
     def state(self, *topics: str) -> str:
         """Changes whenever the logs of ``topics`` gain or lose messages."""

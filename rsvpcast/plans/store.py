@@ -15,7 +15,7 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Versioned so that a new layout never reads what an older one wrote.
-STORE_FOLDER = "rsvpcast-store-v3"
+STORE_FOLDER = "rsvpcast-store-v4"
 
 # Summary table of the last scoring run: training rows plus requests of each user.
 PUBLISHED_COUNTS = "published_user_event_count"
@@ -85,6 +85,9 @@ class Store:
     def model(self, name: str = "interest_model") -> str:
         return self.path("models", name)
 
+    def releases(self) -> str:
+        return self.path("releases")
+
     def log(self, name: str) -> str:
         return self.path("logs", name)
 

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from rsvpcast import schemas
 from rsvpcast.ml import interest
 from rsvpcast.operators.decode import decode_requests
-from rsvpcast.plans.consolidate import newest_summaries, use_stored_summaries
+from rsvpcast.plans.consolidate import use_stored_summaries
 from rsvpcast.plans.inputs import TOPIC_TABLES, EventData, table_path
 from rsvpcast.plans.requests import request_event_log_rows, request_log_rows
 from rsvpcast.plans.scoring import PREDICTION_SCHEMA, score_batch
 from rsvpcast.plans.store import Store
-from rsvpcast.plans.training import MODEL_NAME, ensure_model, saved_mean_age, stats_path
-from rsvpcast.sinks.files import modified, read_batches, write_batch
+from rsvpcast.plans.training import Release, ensure_model, newest_release
+from rsvpcast.sinks.files import read_batches, write_batch
 from rsvpcast.sources.topics import TopicSource, read_topic
 from rsvpcast.streaming import ingest as I
 from rsvpcast.streaming.micro_batch import DEFAULT_INTERVAL, process_batches
@@ -174,6 +174,9 @@ def event_attendee_count_stream(spark: SparkSession, source_dir: str) -> DataFra
     return latest_counts(emitted, ["event_id", "attend_type"])
 
 
+STREAM_PREDICTIONS = "stream_predictions"
+STREAM_SCHEMA = f"{PREDICTION_SCHEMA}, topic_partition int, record_offset bigint, stored_event_count bigint, release string"
+
 # Lookup view -> the key every micro-batch joins it on.
 LOOKUP_KEYS = {
     "profiles": ["user_id"],
@@ -189,23 +192,23 @@ LOOKUP_KEYS = {
 class ScoringInputs:
     """The lookups, mean age and model that a scoring stream applies.
 
-    They are replaced together, before the next micro-batch, once newer summaries
-    or a newer model are stored. Lookups are partitioned by the key micro-batches
+    They are replaced together, before the next micro-batch, once a newer release
+    is published. Lookups are partitioned by the key micro-batches
     join them on and kept in the executors; a lost one is read again.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, store: Store):
         self.spark, self.source_dir, self.store = spark, source_dir, store
-        self.version: tuple[str | None, int] | None = None
+        self.release: Release | None = None
         self.kept: list[DataFrame] = []
 
     def refresh(self) -> None:
-        version = newest_summaries(self.spark, self.store), modified(self.spark, stats_path(self.store))
-        if version == self.version:
+        release = newest_release(self.spark, self.store)
+        if release == self.release:
             return
-        self.data = use_stored_summaries(EventData(self.spark, self.source_dir), self.store, version[0])
-        self.mean_age = saved_mean_age(self.spark, self.store)
-        self.model = interest.ModelCache(self.store.model(MODEL_NAME), ttl_seconds=float("inf"))
+        self.data = use_stored_summaries(EventData(self.spark, self.source_dir), self.store, release.summaries)
+        self.mean_age = release.mean_age
+        self.model = interest.ModelCache(release.model, ttl_seconds=float("inf"))
         self.model.get()
         partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         # First, because Spark would answer an equal plan over the grown logs from the old cache.
@@ -215,7 +218,7 @@ class ScoringInputs:
         for view, keys in LOOKUP_KEYS.items():
             self.kept.append(getattr(self.data, view).repartition(partitions, *keys).persist())
             setattr(self.data, view, self.kept[-1])
-        self.version = version
+        self.release = release
 
 
 def start_scoring_stream(
@@ -232,7 +235,7 @@ def start_scoring_stream(
         requests = decode_requests(batch).persist()
         try:
             score_batch(inputs.data, store, requests, batch_id, inputs.model, inputs.mean_age,
-                        dt.datetime.now(dt.timezone.utc), predictions="stream_predictions")
+                        dt.datetime.now(dt.timezone.utc), predictions=STREAM_PREDICTIONS, release=inputs.release.name)
         finally:
             requests.unpersist()
 
@@ -270,7 +273,8 @@ def score_request_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     store = Store.for_source(spark, source_dir)
     q = start_scoring_stream(spark, source_dir, store, available_now=True)
     q.awaitTermination()
-    return read_batches(spark, store.log("stream_predictions"), PREDICTION_SCHEMA).drop("batch_id")
+    scored = read_batches(spark, store.log(STREAM_PREDICTIONS), STREAM_SCHEMA)
+    return scored.select("user_id", "event_id", "user_interested", "prediction_time")
 
 
 def train_update_markers(spark: SparkSession, source_dir: str) -> DataFrame:

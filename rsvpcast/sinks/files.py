@@ -61,13 +61,6 @@ def newest_version(spark: SparkSession, path: str, last_part: str) -> str | None
     return next((v for v in versions if _exists(spark, f"{v}/{last_part}/_SUCCESS")), None)
 
 
-def modified(spark: SparkSession, path: str) -> int:
-    """When ``path`` was last written, in milliseconds."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hpath).getModificationTime()
-
-
 def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Appends ``df`` to the table at ``path``."""
     df.write.mode("append").format(fmt).save(path)

@@ -20,11 +20,11 @@ def test_training_accuracy_and_reload(spark, small_dir):
     ones = sum(r["user_interested"] for r in out)
     assert accuracy >= max(ones, n - ones) / n
     store = Store.for_source(spark, small_dir)
-    model = PipelineModel.load(store.model(training.MODEL_NAME))
+    model = PipelineModel.load(training.newest_release(spark, store).model)
     forest = model.stages[-1]
     assert forest.getNumTrees == FOREST_PARAMS["numTrees"]
     assert forest.getOrDefault("maxDepth") == FOREST_PARAMS["maxDepth"]
-    again = predict(PipelineModel.load(store.model(training.MODEL_NAME)), build_training_features(spark, small_dir))
+    again = predict(PipelineModel.load(training.newest_release(spark, store).model), build_training_features(spark, small_dir))
     first = {(r["user_id"], r["event_id"], r["time_stamp"]): r["prediction"] for r in out}
     second = {(r["user_id"], r["event_id"], r["time_stamp"]): r["prediction"] for r in again.collect()}
     assert first == second
@@ -40,7 +40,7 @@ def test_model_cache_reloads_after_ttl(spark, small_dir):
     store = Store.for_source(spark, small_dir)
     training.train_interest_model(spark, small_dir).count()
     now = [0.0]
-    cache = ModelCache(store.model(training.MODEL_NAME), ttl_seconds=10, clock=lambda: now[0])
+    cache = ModelCache(training.newest_release(spark, store).model, ttl_seconds=10, clock=lambda: now[0])
     cache.get(); cache.get()
     assert cache.loads == 1
     now[0] = 11.0
