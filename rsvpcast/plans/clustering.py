@@ -60,6 +60,25 @@ def cluster_centers(spark: SparkSession, source_dir: str) -> DataFrame:
         "cluster", "center", F.coalesce("events", F.lit(0)).cast("long").alias("events"))
 
 
+def most_frequent(rows: DataFrame, group: str, value: str) -> DataFrame:
+    """The value that most rows of each group have, without blank ones; ties go to the smaller."""
+    counts = rows.filter(F.trim(value) != "").groupBy(group, value).agg(F.count("*").alias("_rows"))
+    return counts.groupBy(group).agg(F.min_by(value, F.struct(-F.col("_rows"), value)).alias(f"top_{value}"))
+
+
+def event_cluster_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each cluster's centre, number of events, most frequent city and country, and RSVPs."""
+    data = EventData(spark, source_dir)
+    members = cluster_events(spark, source_dir).withColumnRenamed("prediction", "cluster")
+    places = members.join(data.latest_events.select("event_id", "city", "country"), "event_id")
+    answers = data.triples.groupBy("event_id").agg(F.count("*").alias("rsvps"))
+    rsvps = members.join(answers, "event_id").groupBy("cluster").agg(F.sum("rsvps").alias("rsvps"))
+    found = cluster_centers(spark, source_dir)
+    for part in (most_frequent(places, "cluster", "city"), most_frequent(places, "cluster", "country"), rsvps):
+        found = found.join(F.broadcast(part), "cluster", "left")
+    return found.fillna(0, ["rsvps"]).select("cluster", "center", "events", "top_city", "top_country", "rsvps")
+
+
 def kmeans_elbow(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cost for k = 2 to 36, fitted on a 10% sample and measured on all events."""
     return C.kmeans_elbow(_vectors(spark, source_dir), ELBOW_KS)

@@ -106,3 +106,62 @@ def test_labels_other_than_one_train_as_not_interested(spark):
         *((F.col("id") % 5).cast("double").alias(c) for c in schemas.FEATURE_COLUMNS))
     found = interest.predict(interest.train_interest_model(rows, numTrees=3), rows)
     assert {r[0] for r in found.select("prediction").distinct().collect()} == {0, 1}
+
+
+def test_more_clusters_than_distinct_vectors(spark):
+    rows = [(f"e{i}", [float(i % 20 * (j % 7) + j % 3) for j in range(101)]) for i in range(60)]
+    vectors = spark.createDataFrame(rows, "event_id string, words array<double>")
+    distinct = len({tuple(words) for _, words in rows})
+    model = C.fit_kmeans(vectors, 35, 1)
+    assert distinct < 35 and C.model_cost(model, vectors) == pytest.approx(0, abs=1e-6)
+    assert C.kmeans_elbow(vectors, [21, 36], fraction=1.0).count() == 2
+
+
+def test_cluster_profiles_match_their_members(spark, small_dir):
+    from collections import Counter, defaultdict
+
+    from rsvpcast.plans.inputs import EventData
+
+    data = EventData(spark, small_dir)
+    member = {r["event_id"]: r["prediction"] for r in clustering.cluster_events(spark, small_dir).collect()}
+    places, rsvps = defaultdict(Counter), Counter()
+    for r in data.latest_events.collect():
+        if r["event_id"] in member:
+            places[member[r["event_id"]], "city"][r["city"]] += bool(r["city"].strip())
+            places[member[r["event_id"]], "country"][r["country"]] += bool(r["country"].strip())
+    for r in data.triples.collect():
+        if r["event_id"] in member:
+            rsvps[member[r["event_id"]]] += 1
+
+    def top(cluster, kind):
+        found = [(-n, value) for value, n in places[cluster, kind].items() if n]
+        return min(found)[1] if found else None
+
+    rows = clustering.event_cluster_profiles(spark, small_dir).collect()
+    sizes = Counter(member.values())
+    assert len(rows) == len({r["cluster"] for r in rows}) >= len(sizes)
+    for r in rows:
+        c = r["cluster"]
+        assert (r["events"], r["top_city"], r["top_country"], r["rsvps"]) == (sizes[c], top(c, "city"), top(c, "country"), rsvps[c])
+
+
+def test_training_run_audit_counts_feature_rows(spark, small_dir):
+    rows = training.training_run_audit(spark, small_dir).collect()
+    assert [tuple(r) for r in rows] == [("2012-12-01 00:00:00", build_training_features(spark, small_dir).count())]
+
+
+def test_traces_are_dumped_when_switched_on(spark, small_dir, tmp_path):
+    from rsvpcast.plans import trace
+
+    trace.trace_scoring_run(spark, small_dir)
+    assert not list(tmp_path.iterdir())
+    spark.conf.set(trace.TRACE_DIR_SETTING, str(tmp_path))
+    try:
+        scored = trace.trace_scoring_run(spark, small_dir).filter("scored = 1").count()
+    finally:
+        spark.conf.unset(trace.TRACE_DIR_SETTING)
+    assert {p.name for p in tmp_path.iterdir()} == {
+        "test", "events", "user_event", "event_creator_is_friend", "friend_attend_percentage", "user_event_count",
+        "user_friend_event", "feature_set", "event_predictions"}
+    for stage in ("user_friend_event", "feature_set", "event_predictions"):
+        assert spark.read.option("header", "true").csv(str(tmp_path / stage)).count() == scored
