@@ -107,9 +107,12 @@ def with_labels(text: Column, spans: Column, labels: Column) -> Column:
 
 def kinship(text: Column) -> Column:
     """A hash that near copies of ``text`` mostly share: the least one of its runs of three words."""
-    words = F.split(F.lower(text), WORD_EDGE)
-    runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - 2, F.lit(1))), lambda i: F.xxhash64(F.slice(words, i, 3)))
-    return F.array_min(runs)
+    def least(words: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - 3, F.lit(0)))
+        return F.array_min(F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(3)])))
+
+    # Within a lambda the text is split once, not for each run.
+    return F.get(F.transform(F.array(F.split(F.lower(text), WORD_EDGE)), least), 0)
 
 
 def disclosing_terms(docs: DataFrame, found: DataFrame, text: str, threshold: float, support: int) -> DataFrame:
@@ -121,7 +124,8 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, text: str, threshold: fl
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     mark = kinship(whole)
-    held = found.select(kinship(F.col("text")).alias("mark"), F.explode("spans.value").alias("entity"))
+    # The hash of a text comes before its words are exploded, or it would be taken once per word.
+    held = found.select(kinship(F.col("text")).alias("mark"), F.col("spans.value").alias("entities")).select("mark", F.explode("entities").alias("entity"))
     held = saved(held.select("mark", F.lower("entity").alias("entity")).distinct(), "text-entities")
     entities = held.groupBy("entity").agg(F.count("*").alias("n_entity")).filter(F.col("n_entity") >= support)
     held = saved(held.join(entities, "entity"), "repeated-entities")
@@ -144,7 +148,7 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, text: str, threshold: fl
     if together.isEmpty():
         return together.select("term")
     terms = together.select("term").distinct()
-    words = docs.select(mark.alias("mark"), F.explode(words_of(whole)).alias("term"))
+    words = docs.select(mark.alias("mark"), words_of(whole).alias("terms")).select("mark", F.explode("terms").alias("term"))
     spread = prefiltered(words, F.xxhash64("term"), terms, F.xxhash64("term")).distinct().groupBy("term").agg(F.count("*").alias("n_term"))
     mutual = F.log(F.lit(n) * F.col("n_both") / (F.col("n_term") * F.col("n_entity")))
     content = F.log(F.greatest(F.lit(n) / F.col("n_entity"), F.lit(1.001)))
@@ -166,7 +170,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", into: str = "persona
     marked = docs.withColumn(into, base_spans(whole))
     if terms.isEmpty():
         return marked
-    words = docs.select(mark.alias("mark"), F.explode(words_of(whole)).alias("term"))
+    words = docs.select(mark.alias("mark"), words_of(whole).alias("terms")).select("mark", F.explode("terms").alias("term"))
     held = prefiltered(words, F.xxhash64("term"), terms, F.xxhash64("term")).join(terms, "term").distinct()
     held = saved(held.groupBy("mark").agg(F.array_join(F.array_sort(F.collect_list("term")), "|").alias("terms")), "texts-with-terms")
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.col("terms"), F.lit(r")(?![\p{L}\p{N}])"))
