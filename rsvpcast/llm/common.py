@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +30,27 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores put in front until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
+def hand_over_in_parts(spark: SparkSession, size: int = 4 << 20) -> None:
+    """Let the session hand Python workers at most ``size`` bytes of rows at a time.
+
+    By default a batch holds 10,000 rows, which with long texts is a whole task's
+    input, held several times over by Spark and the workers. Results don't
+    depend on this setting; a smaller one stays.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    now = int(re.match(r"-?\d+", spark.conf.get(name))[0])
+    if not 0 < now <= size:
+        spark.conf.set(name, size)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet to the cluster's shared folder and read back.
 
@@ -64,5 +86,6 @@ def prefiltered(rows: DataFrame, rows_hash: Column, wanted: DataFrame, wanted_ha
     full key has to follow; it then shuffles only what is left.
     """
     mask = F.lit((1 << bits) - 1).cast("long")
-    low = wanted.select(wanted_hash.bitwiseAND(mask).alias("_low")).distinct()
-    return rows.join(F.broadcast(low), rows_hash.bitwiseAND(mask) == F.col("_low"), "left_semi")
+    name = unused(rows, "_low")
+    low = wanted.select(wanted_hash.bitwiseAND(mask).alias(name)).distinct()
+    return rows.join(F.broadcast(low), rows_hash.bitwiseAND(mask) == F.col(name), "left_semi")

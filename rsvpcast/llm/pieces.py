@@ -24,7 +24,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rsvpcast.llm.common import saved
+from rsvpcast.llm.common import hand_over_in_parts, saved, unused
 
 SPACE = "▁"
 CHUNK = 1 << 15
@@ -210,15 +210,16 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", into: str =
         # Compact arrays: a batch of ids takes eight times the memory as lists.
         return pd.Series([np.array(codec(model).model.encode(t or ""), dtype=np.int32) for t in texts], dtype=object)
 
+    hand_over_in_parts(docs.sparkSession)
     # Called non-deterministic only so that Spark never encodes a text twice.
     docs = docs.drop(into)
     long = F.coalesce(F.length(text) > chunk, F.lit(False))
-    key = F.unhex(F.sha2(F.col(text), 256))
+    key, found = F.unhex(F.sha2(F.col(text), 256)), unused(docs, "_key")
     whole = docs.filter(long)
     distinct = whole.select(key.alias("text_key"), F.col(text).alias("text")).dropDuplicates(["text_key"])
-    encoded = encode_long(distinct, model, chunk).select(F.col("text_key").alias("_key"), F.col("ids").alias(into))
+    encoded = encode_long(distinct, model, chunk).select(F.col("text_key").alias(found), F.col("ids").alias(into))
     short = docs.filter(~long).withColumn(into, encode.asNondeterministic()(F.col(text)))
-    return short.unionByName(whole.join(encoded, key == F.col("_key")).drop("_key"))
+    return short.unionByName(whole.join(encoded, key == F.col(found)).drop(found))
 
 
 def decode_pieces(docs: DataFrame, model: bytes, ids: str = "ids", into: str = "decoded") -> DataFrame:
@@ -228,4 +229,5 @@ def decode_pieces(docs: DataFrame, model: bytes, ids: str = "ids", into: str = "
     def decode(rows: pd.Series) -> pd.Series:
         return pd.Series([codec(model).model.decode(r.tolist()) if r is not None and len(r) else "" for r in rows], dtype=object)
 
+    hand_over_in_parts(docs.sparkSession)
     return docs.withColumn(into, decode(F.col(ids)))
