@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rsvpcast.llm.common import prefiltered, saved
+from rsvpcast.llm.common import prefiltered, saved, unused
 
 KINDS = ("email", "ip", "card", "phone", "term")
 # What a span of each kind is generalised to; terms are removed.
@@ -32,6 +32,8 @@ PATTERNS = {
 NEEDS = {"email": "@", "ip": ".", "phone": "+"}
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 WORD_EDGE = r"[^\p{L}\p{N}]+"
+# One of this many texts shows which words are too common to reveal anything.
+SHOWN = 8
 
 SPAN = "struct<start:int,kind:int,end:int,value:string>"
 
@@ -144,7 +146,11 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, text: str, threshold: fl
     rare = near.groupBy("term").agg(F.count("*").alias("n_near")).filter(F.col("n_near").between(support, widest(F.lit(most))))
     together = prefiltered(near, F.xxhash64("term"), rare, F.xxhash64("term")).join(rare, "term").join(held, "mark")
     together = together.filter(F.col("n_near") <= widest(F.col("n_entity"))).groupBy("entity", "term", "n_entity").agg(F.count("*").alias("n_both"))
-    together = saved(together.filter(F.col("n_both") >= support), "entity-terms")
+    # A term never is in fewer texts than in a part of them, so this drops no revealing one.
+    part = docs.filter(F.pmod(F.xxhash64(whole), F.lit(SHOWN)) == 0).select(mark.alias("mark"), words_of(whole).alias("terms"))
+    shown = part.select("mark", F.explode("terms").alias("term")).distinct().groupBy("term").agg(F.count("*").alias("n_shown"))
+    together = together.filter(F.col("n_both") >= support).join(shown.filter(F.col("n_shown") > widest(F.lit(support))), "term", "left")
+    together = saved(together.filter(F.coalesce("n_shown", F.lit(0)) <= widest(F.col("n_entity"))).drop("n_shown"), "entity-terms")
     if together.isEmpty():
         return together.select("term")
     terms = together.select("term").distinct()
@@ -175,16 +181,17 @@ def find_personal_data(docs: DataFrame, text: str = "text", into: str = "persona
     held = saved(held.groupBy("mark").agg(F.array_join(F.array_sort(F.collect_list("term")), "|").alias("terms")), "texts-with-terms")
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.col("terms"), F.lit(r")(?![\p{L}\p{N}])"))
     texts = prefiltered(docs.select(whole.alias("text"), mark.alias("mark")), F.col("mark"), held, F.col("mark"))
-    texts = texts.join(held, "mark").select("mark", spans_of(F.col("text"), pattern, "term").alias("_terms"))
-    texts = saved(texts.groupBy("mark").agg(F.first("_terms").alias("_terms")).withColumnRenamed("mark", "_mark"), "term-spans")
+    texts = texts.join(held, "mark").select("mark", spans_of(F.col("text"), pattern, "term").alias("spans"))
+    key, more, low = (unused(marked, name) for name in ("_mark", "_terms", "_low"))
+    texts = saved(texts.groupBy("mark").agg(F.first("spans").alias(more)).withColumnRenamed("mark", key), "term-spans")
     # Only texts that may hold a term are shuffled.
-    low = F.lit((1 << 20) - 1).cast("long")
-    likely = F.broadcast(texts.select(F.col("_mark").bitwiseAND(low).alias("_low")).distinct())
-    possible = marked.join(likely, mark.bitwiseAND(low) == F.col("_low"), "left_semi").join(texts, mark == F.col("_mark"), "left").drop("_mark")
-    others = marked.join(likely, mark.bitwiseAND(low) == F.col("_low"), "left_anti")
+    bits = F.lit((1 << 20) - 1).cast("long")
+    likely = F.broadcast(texts.select(F.col(key).bitwiseAND(bits).alias(low)).distinct())
+    possible = marked.join(likely, mark.bitwiseAND(bits) == F.col(low), "left_semi").join(texts, mark == F.col(key), "left").drop(key)
+    others = marked.join(likely, mark.bitwiseAND(bits) == F.col(low), "left_anti")
     joined = possible.unionByName(others, allowMissingColumns=True)
-    more = F.coalesce(F.col("_terms"), F.array().cast(f"array<{SPAN}>"))
-    return joined.withColumn(into, F.array_sort(F.concat(F.col(into), more))).drop("_terms")
+    added = F.coalesce(F.col(more), F.array().cast(f"array<{SPAN}>"))
+    return joined.withColumn(into, F.array_sort(F.concat(F.col(into), added))).drop(more)
 
 
 def sanitise(docs: DataFrame, text: str = "text", threshold: float = 0.8, support: int = 3) -> DataFrame:
@@ -193,10 +200,10 @@ def sanitise(docs: DataFrame, text: str = "text", threshold: float = 0.8, suppor
     Overlapping spans are replaced together by the first one's label. Texts
     without a span, null ones included, stay as they are.
     """
-    columns = docs.columns
-    found = find_personal_data(docs, text, "_personal", threshold, support)
-    replaced = with_labels(F.col(text), F.col("_personal"), F.array(*map(F.lit, LABELS)))
-    clean = F.when(F.size("_personal") > 0, replaced).otherwise(F.col(text))
+    columns, spans = docs.columns, unused(docs, "_personal")
+    found = find_personal_data(docs, text, spans, threshold, support)
+    replaced = with_labels(F.col(text), F.col(spans), F.array(*map(F.lit, LABELS)))
+    clean = F.when(F.size(spans) > 0, replaced).otherwise(F.col(text))
     return found.withColumn(text, clean).select(*columns)
 
 
