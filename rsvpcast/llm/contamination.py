@@ -14,34 +14,40 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rsvpcast.llm.common import prefiltered, saved
+from rsvpcast.llm.common import prefiltered, saved, unused
 
 # Word offsets that each seed compares. Together they find every aligned run of
 # 15 words in which up to 3 words differ, wherever those are.
 SEEDS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5))
+# Items of fewer words than LONG leave less room; with this seed too, any two words of ten may differ.
+SHORT_SEED = (0, 1, 3, 6, 7)
+LONG = 12
 # Longer benchmark items count as several sections of this many words. They overlap:
 # one starts every STEP words, so 50 copied words cover at least 45 of one section.
 SECTION = 50
 STEP = 10
 # Benchmark items with fewer words are too common in ordinary text to tell.
 SHORTEST = 8
+# Scripts without spaces between words; each of their letters counts as a word.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 
 
 def word_hashes(text: Column) -> Column:
     """Hashes of the words (letters and digits, any case) of a text."""
-    words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+    spaced = F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $1 ")).otherwise(F.coalesce(text, F.lit("")))
+    words = F.array_remove(F.split(F.lower(spaced), r"[^\p{L}\p{N}]+"), "")
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def seed_hashes(words: str) -> Column:
-    """For each word position, one hash per seed, in one flat array."""
+def seed_hashes(words: str, masks: tuple[tuple[int, ...], ...]) -> Column:
+    """For each word position, one hash per mask, in one flat array."""
     w = F.col(words)
 
     def at(i: Column) -> Column:
         return F.array(*(F.when(i + seed[-1] < F.size(w), F.xxhash64(F.lit(n), *(F.get(w, i + o) for o in seed)))
-                         for n, seed in enumerate(SEEDS)))
+                         for n, seed in enumerate(masks)))
 
-    return F.when(F.size(w) > SEEDS[0][-1], F.flatten(F.transform(F.sequence(F.lit(0), F.size(w) - 1), at)))
+    return F.when(F.size(w) > min(seed[-1] for seed in masks), F.flatten(F.transform(F.sequence(F.lit(0), F.size(w) - 1), at)))
 
 
 def benchmark_sections(benchmark: DataFrame, text: str = "text", item: str = "item_id") -> DataFrame:
@@ -66,10 +72,12 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "
     mark = F.xxhash64(F.col(key), F.col(text))
     words = docs.select(F.col(key).alias("key"), mark.alias("mark"), word_hashes(F.col(text)).alias("words"))
     sections = saved(benchmark_sections(benchmark, text, item), "benchmark-sections")
+    # Only short items need the further seed.
+    masks = SEEDS if sections.filter(F.size("passage") < LONG).isEmpty() else (*SEEDS, SHORT_SEED)
 
     def seeds(rows: DataFrame, kept: list[str], array: str) -> DataFrame:
-        found = rows.select(*kept, F.posexplode(seed_hashes(array)).alias("n", "seed")).filter("seed is not null")
-        return found.withColumn("at", F.expr(f"n div {len(SEEDS)}")).drop("n")
+        found = rows.select(*kept, F.posexplode(seed_hashes(array, masks)).alias("n", "seed")).filter("seed is not null")
+        return found.withColumn("at", F.expr(f"n div {len(masks)}")).drop("n")
 
     wanted = saved(seeds(sections, ["item", "passage"], "passage"), "benchmark-seeds")
     hits = prefiltered(seeds(words, ["mark"], "words"), F.col("seed"), wanted, F.col("seed"))
@@ -92,5 +100,6 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", key: str = "doc_id",
                                item: str = "item_id", overlap: float = 0.8) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark passage, with all their columns."""
-    found = saved(find_benchmark_passages(docs, benchmark, text, key, item, overlap).select(F.col("mark").alias("_mark")), "contaminated")
-    return docs.join(found, F.xxhash64(F.col(key), F.col(text)) == F.col("_mark"), "left_anti")
+    mark = unused(docs, "_mark")
+    found = saved(find_benchmark_passages(docs, benchmark, text, key, item, overlap).select(F.col("mark").alias(mark)), "contaminated")
+    return docs.join(found, F.xxhash64(F.col(key), F.col(text)) == F.col(mark), "left_anti")
