@@ -186,6 +186,63 @@ def test_terms_far_from_a_closing_address_are_removed(spark):
     assert all(t.endswith(" [EMAIL]") for t in clean[:5]) and clean[5:] == texts[5:]
 
 
+def test_revealing_terms_equal_a_plain_count(spark):
+    r = random.Random(18)
+    words = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(300)]
+    texts = []
+    # Made-up addresses, each with words of its own that also stand elsewhere now and then.
+    for _ in range(600):
+        k = r.randrange(30)
+        own = [f"own{chr(97 + k % 26)}{chr(97 + k // 26)}{c}" for c in "xyz"]
+        some = [r.choice(words[:r.choice((5, 300))]) for _ in range(r.randint(5, 15))] + [w for w in own if r.random() < 0.6]
+        r.shuffle(some)
+        texts.append(" ".join(some) + (f" p{k}@mail.example" if r.random() < 0.4 else ""))
+    docs = table(spark, texts + texts[:40])
+    whole = docs.select("text", privacy.base_spans(F.col("text")).alias("spans"))
+    got = {x["term"] for x in privacy.disclosing_terms(docs, whole.filter("size(spans) > 0"), "text", 0.5, 3).collect()}
+
+    # Near copies share a mark; their words and addresses count as those of one text.
+    having, near, entity, outside = {}, {}, {}, {}
+    for x in docs.select("text", privacy.kinship(F.col("text")).alias("mark")).collect():
+        for w in re.split(r"[\W_]+", x["text"]):
+            having.setdefault(w, set()).add(x["mark"])
+        for a in re.findall(r"p\d+@mail\.example", x["text"]):
+            entity.setdefault(a, set()).add(x["mark"])
+        outside.setdefault(x["mark"], set()).update(w for w in x["text"].split() if "@" not in w and len(w) >= 3)
+    for a, marks in entity.items():
+        for m in marks:
+            for w in outside[m]:
+                near.setdefault((a, w), set()).add(m)
+    n = len(outside)
+    wanted = {w for (a, w), both in near.items() if len(both) >= 3
+              and math.log(n * len(both) / len(having[w]) / len(entity[a])) / math.log(n / len(entity[a])) >= 0.5}
+    assert 10 < len(wanted) < len(near) and got == wanted
+
+
+def test_columns_with_any_name_are_kept(spark, model):
+    names = ["_mark", "_terms", "_low", "_personal", "_key", "mark", "terms"]
+    texts = ["zebrafish me@mail.example " + f"word{i} more{i} text{i}" for i in range(5)] + ["plain words " * 4000, None]
+    docs = table(spark, texts).select("doc_id", "text", *(F.lit(n).alias(n) for n in names))
+    benchmark = spark.createDataFrame([(1, "one two three four five six seven eight nine")], "item_id long, text string")
+    for found in (privacy.sanitise(docs), contamination.without_benchmark_passages(docs, benchmark), pieces.encode_pieces(docs, model)):
+        rows = found.collect()
+        assert len(rows) == len(texts) and all(x[n] == n for x in rows for n in names)
+
+
+def test_short_and_unspaced_benchmark_items_are_found(spark):
+    item = "ada bob cat dog eel fox gnu hen ibis jay".split()
+    chinese = "水在标准大气压下的沸点是多少摄氏度"
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, chinese)], "item_id long, text string")
+    changed = []
+    for i in range(10):
+        for j in range(i):
+            changed.append(" ".join("other" if k in (i, j) else w for k, w in enumerate(item)))
+    clean = [" ".join("other" if k in (1, 4, 8) else w for k, w in enumerate(item)), "今天天气很好我们去公园散步吧朋友们", "", None]
+    docs = table(spark, changed + [f"问题{chinese}答案"] + clean)
+    found = {x["doc_id"]: x["items"] for x in contamination.find_benchmark_passages(docs, benchmark).collect()}
+    assert found == {**{i: [1] for i in range(45)}, 45: [2]}
+
+
 def test_short_texts_have_a_paragraph_for_each_sentence(spark):
     rows = spark.createDataFrame([("He ran. She sat! Who won?\nThe end.", "He ran. She sat! Who lost?\nThe end.")], "a string, b string")
     rows = rows.select(*(fingerprints.paragraph_digests(F.col(c)).alias(c) for c in "ab"))
