@@ -17,6 +17,10 @@ def rows(df):
     return sorted(tuple(row) for row in df.collect())
 
 
+def rows_of(df):
+    return [tuple(row) for row in df.collect()]
+
+
 def moved_rows(df):
     """Rows that the shuffles of an executed plan wrote."""
     df.collect()
@@ -50,6 +54,31 @@ def test_pairs_of_popular_friends_are_not_moved(spark):
     assert moved_rows(summaries.friend_attend_summary(edges, status)) < 5_000
 
 
+def test_pairs_of_crowded_friends_are_made_in_groups(spark):
+    edges, status = tables(spark)
+    # made-up ids: two friends with long lists share followers and events; one user is null
+    edges = edges.union(spark.createDataFrame([(f"u{i}", "g") for i in range(0, 200, 3)] + [(None, "")], edges.schema))
+    status = status.union(spark.createDataFrame([(f"e{i}", "g", 1, 0, 0, i % 2) for i in range(100, 350)], status.schema))
+    edges = edges.withColumn("size", F.length("user_id"))
+    plain = edges.join(status, edges.friend_id == status.attend_user_id)
+    counts = [F.sum(flag).alias(flag) for flag in summaries.FLAGS]
+    crowded = {"long_list": 200, "group": 1_000}
+    assert summaries.plan_friend_pairs(edges, status, 1_000, **crowded).crowded.count() == 2
+    found = summaries.friend_attend_summary(edges, status, keep=("size",), **crowded)
+    assert sorted(map(repr, rows_of(found))) == sorted(map(repr, rows_of(plain.groupBy("user_id", "event_id", "size").agg(*counts))))
+
+
+def test_pairs_of_crowded_friends_take_little_space(spark, tmp_path):
+    # made-up ids: 1,500 users follow a friend who answered 1,500 events
+    edges = spark.range(1_500).selectExpr("cast(hash(id) as string) user_id", "'' friend_id")
+    status = spark.range(1_500).selectExpr("cast(hash(-id) as string) event_id", "'' attend_user_id", "1 invited",
+                                           "cast(id % 2 as int) attended", "0 not_attended", "0 maybe_attended")
+    for n, found in enumerate([summaries.friend_attend_summary(edges, status)]):
+        found.write.parquet(f"{tmp_path}/{n}")
+        assert spark.read.parquet(f"{tmp_path}/{n}").count() == 1_500 ** 2
+        assert sum(part.stat().st_size for part in (tmp_path / str(n)).glob("*.parquet")) < 1_500 ** 2 / 2
+
+
 def test_friends_at_events_expands_the_smaller_side(spark):
     # made-up ids: u asks about 300 events and has 300 friends, each of whom answered two events
     pairs = spark.createDataFrame([("u", f"e{i}") for i in range(300)] + [("v", "e1")], "user_id string, event_id string")
