@@ -64,6 +64,8 @@ def test_pairs_of_crowded_friends_are_made_in_groups(spark):
     counts = [F.sum(flag).alias(flag) for flag in summaries.FLAGS]
     crowded = {"long_list": 200, "group": 1_000}
     assert summaries.plan_friend_pairs(edges, status, 1_000, **crowded).crowded.count() == 2
+    found = summaries.friend_rsvps(edges, status, **crowded)
+    assert sorted(map(repr, rows_of(found))) == sorted(map(repr, rows_of(plain.select(found.columns))))
     found = summaries.friend_attend_summary(edges, status, keep=("size",), **crowded)
     assert sorted(map(repr, rows_of(found))) == sorted(map(repr, rows_of(plain.groupBy("user_id", "event_id", "size").agg(*counts))))
 
@@ -73,7 +75,7 @@ def test_pairs_of_crowded_friends_take_little_space(spark, tmp_path):
     edges = spark.range(1_500).selectExpr("cast(hash(id) as string) user_id", "'' friend_id")
     status = spark.range(1_500).selectExpr("cast(hash(-id) as string) event_id", "'' attend_user_id", "1 invited",
                                            "cast(id % 2 as int) attended", "0 not_attended", "0 maybe_attended")
-    for n, found in enumerate([summaries.friend_attend_summary(edges, status)]):
+    for n, found in enumerate((summaries.friend_rsvps(edges, status), summaries.friend_attend_summary(edges, status))):
         found.write.parquet(f"{tmp_path}/{n}")
         assert spark.read.parquet(f"{tmp_path}/{n}").count() == 1_500 ** 2
         assert sum(part.stat().st_size for part in (tmp_path / str(n)).glob("*.parquet")) < 1_500 ** 2 / 2
