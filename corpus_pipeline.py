@@ -8,11 +8,11 @@ failed stage does not repeat earlier ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rsvpcast.llm import contamination, language, pieces, privacy, simhash
-from rsvpcast.llm.common import fold, read_table, saved
+from rsvpcast.llm.common import fold, read_table, saved, unused
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -30,8 +30,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
     groups = simhash.near_duplicates(docs)
     kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
     kept = saved(kept, "kept-documents")
-    rows = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").withColumn("_text", F.xxhash64("text"))
-    return rows.dropDuplicates(["doc_id", "_text"]).select(*docs.columns)
+    # Ids as plain values, so that one deal of the texts by id serves the join and the search for repeated rows.
+    names = [unused(docs, "_id"), unused(docs, "_unnamed"), unused(docs, "_text")]
+
+    def plain(key: str) -> list[Column]:
+        return [F.coalesce(F.col(key), F.lit(0).cast(docs.schema["doc_id"].dataType)).alias(names[0]), F.col(key).isNull().alias(names[1])]
+
+    rows = docs.select("*", *plain("doc_id"), F.xxhash64("text").alias(names[2])).join(kept.select(*plain("_kept")), names[:2], "left_semi")
+    return rows.dropDuplicates(names).select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
