@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rsvpcast.llm.common import saved
+from rsvpcast.llm.common import hand_over_in_parts, saved
 
 CLASSES = 48
 HIDDEN = 24
@@ -373,6 +373,8 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", into:
 
     others = [c for c in docs.columns if c not in (text, into)]
     scored = docs.select(*others, score.asNondeterministic()(F.col(text)).alias("_s")).withColumn("_row", F.monotonically_increasing_id())
+    # The network holds a state and the odds of every class for each text of a batch.
+    hand_over_in_parts(docs.sparkSession)
     scored = saved(scored, "scored")
     rare = scored.select("_row", F.explode("_s.rare").alias("word")).join(counts, "word", "left")
     rare = rare.groupBy("_row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("_sum"), F.count("n").alias("_known"))

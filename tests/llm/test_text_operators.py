@@ -356,3 +356,16 @@ def test_network_slopes_match_differences():
         down = loss()
         w[at] = before
         assert slopes[name][at] == pytest.approx((up - down) / 2e-5, rel=1e-3, abs=1e-8)
+
+
+def test_texts_are_scored_in_bounded_batches(spark):
+    # made-up texts
+    docs = spark.createDataFrame([(1, "one two three"), (2, "two three four")], "doc_id long, text string")
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, 1 << 30)
+    try:
+        assert likelihood.score_texts(docs, docs.limit(0)).count() == 2
+        assert int(spark.conf.get(name)) <= 4 << 20
+    finally:
+        spark.conf.set(name, before)
