@@ -5,13 +5,17 @@ import itertools
 import math
 import random
 import re
+import time
+import tracemalloc
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from rsvpcast.llm import jobs, privacy, repair, repeats, resampling
+from rsvpcast.llm.common import saved
 
 ODD = ["", " \n", None, "one", "one", "é ß 日本 😀", "x" * 3_000, "y" + "x" * 200, "ab" * 90, "12 34"]
 
@@ -72,6 +76,32 @@ def test_repeats_across_blocks_and_without_rows(spark, monkeypatch):
     assert repeats.without_repeats(docs.limit(0)).count() == 0
 
 
+def test_the_largest_group_of_snippets_fits_a_worker():
+    sizes = np.full(repeats.CROWD, repeats.MATCH + 15)
+    data = np.random.default_rng(3).integers(97, 123, sizes.sum()).astype(np.uint8)
+    tracemalloc.start()
+    try:
+        repeats.marked_windows(data, sizes, np.arange(len(sizes)))
+        assert tracemalloc.get_traced_memory()[1] < 400 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def shuffle_files(spark):
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return {name for name in (files.apply(i).getName() for i in range(files.size())) if name.startswith("shuffle_")}
+
+
+def test_saved_rows_leave_no_shuffle_files(spark):
+    before = shuffle_files(spark)
+    rows = saved(spark.range(5_000).repartition(6, "id"), "numbers")
+    until = time.monotonic() + 20
+    while shuffle_files(spark) - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffle_files(spark) - before
+    assert rows.count() == 5_000
+
+
 def brute_repair(initials, faults):
     """The cheapest (cost, audit), by trying every target up to a length."""
     best = None
