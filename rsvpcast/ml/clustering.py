@@ -1,15 +1,17 @@
 """Event clustering by word counts with k-means.
 
 Vectors are the 101 word counts of each event. Fits run on MLlib; costs are
-computed on the executors as array expressions against the fitted centres
-(``k`` rows, so embedding them in the plan is bounded by ``k``), one pass over
-the data for any number of centre sets.
+computed on the executors against the fitted centres (``k`` rows, so sending
+them along is bounded by ``k``), in one pass over the data for all fits.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -22,6 +24,8 @@ SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 37
 MAX_ITER = 20
 TOLERANCE = 1e-4
+# Sampled vectors that are worth a partition. A fit runs some 25 jobs over all partitions.
+PART_ROWS = 5_000
 
 
 def as_vectors(df: DataFrame, array_col: str = "words", vector_col: str = "features") -> DataFrame:
@@ -65,19 +69,33 @@ def clustering_cost(vectors: DataFrame, centres: list[list[float]]) -> DataFrame
     ).select("cost", "vectors", F.lit(len(centres)).alias("centres"))
 
 
-def model_cost(model: KMeansModel, vectors: DataFrame) -> float:
-    """Sum over ``vectors`` of the squared distance to the model's nearest centre.
+def model_costs(models: list[KMeansModel], vectors: DataFrame) -> list[float]:
+    """For each model, the sum over ``vectors`` of the squared distance to its nearest centre.
 
-    The model assigns each vector its nearest centre (vectorised, on the
-    executors); only the distance to that one centre is then computed, against
-    a broadcast table of the model's k centres.
+    One pass over the vectors serves all models. Only one sum per partition and model is moved.
     """
-    spark = vectors.sparkSession
-    centres = spark.createDataFrame(list(enumerate(centres_of(model))), "prediction int, center array<double>")
-    assigned = model.transform(as_vectors(vectors)).select("words", F.col("prediction").cast("int"))
-    joined = assigned.join(F.broadcast(centres), "prediction")
-    row = joined.agg(F.coalesce(F.sum(squared_distance(F.col("words"), F.col("center"))), F.lit(0.0)).alias("cost"))
-    return float(row.first()["cost"])
+    centres = [np.array(centres_of(model)) for model in models]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        costs = np.zeros(len(centres))
+        for batch in batches:
+            words = batch.column("words")
+            rows = words.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(words), -1)
+            if not len(rows):
+                continue
+            for i, places in enumerate(centres):
+                nearest = np.argmin((places ** 2).sum(axis=1) - 2 * rows @ places.T, axis=1)
+                costs[i] += ((rows - places[nearest]) ** 2).sum()
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(costs)), pa.int32()), pa.array(costs)], names=["model", "cost"])
+
+    parts = vectors.select("words").mapInArrow(add_up, "model int, cost double")
+    found = {row["model"]: row["cost"] for row in parts.groupBy("model").agg(F.sum("cost").alias("cost")).collect()}
+    return [found.get(i, 0.0) for i in range(len(models))]
+
+
+def model_cost(model: KMeansModel, vectors: DataFrame) -> float:
+    """Sum over ``vectors`` of the squared distance to the model's nearest centre."""
+    return model_costs([model], vectors)[0]
 
 
 def kmeans_elbow(
@@ -86,25 +104,23 @@ def kmeans_elbow(
 ) -> DataFrame:
     """(k, cost): fitted on a sample, cost measured on all vectors.
 
-    Each k is an independent fit over the cached sample followed by one cost
-    pass over the cached vectors; up to ``concurrent_fits`` of them run at once
-    so small jobs share the cluster instead of queueing.
+    Each k is an independent fit over the cached sample; up to ``concurrent_fits``
+    of them run at once so small jobs share the cluster instead of queueing. One
+    pass over all vectors then gives every cost.
     """
     spark = vectors.sparkSession
     sample = sample_rows(vectors, fraction, sample_seed).persist()
-    data = vectors.persist()
     try:
-        empty = sample.isEmpty()
-
-        def fit_and_cost(k: int) -> tuple[int, float | None]:
-            # No clustering can be fitted on an empty sample.
-            return k, None if empty else model_cost(fit_kmeans(sample, k, fit_seed), data)
-
+        size = sample.count()
+        # No clustering can be fitted on an empty sample.
+        if not size:
+            return spark.createDataFrame([(k, None) for k in ks], "k int, cost double")
+        dealt = sample.coalesce(-(-size // PART_ROWS))
         with ThreadPoolExecutor(max_workers=max(1, concurrent_fits)) as pool:
-            costs = list(pool.map(fit_and_cost, ks))
+            models = list(pool.map(lambda k: fit_kmeans(dealt, k, fit_seed), ks))
     finally:
         sample.unpersist()
-        data.unpersist()
+    costs = list(zip(ks, model_costs(models, vectors)))
     return spark.createDataFrame(costs, "k int, cost double")
 
 

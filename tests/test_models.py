@@ -81,6 +81,24 @@ def test_elbow_cost_matches_fixed_centre_cost(spark, small_dir):
     assert set(elbow) == {2, 3} and all(v >= 0 for v in elbow.values())
 
 
+def test_one_pass_gives_the_costs_of_all_fits(spark):
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            passes.add(batch.num_rows)
+            yield batch
+
+    rows = [(f"e{i}", [float(i % 9), float(i % 5 * 3)]) for i in range(90)]
+    vectors = spark.createDataFrame(rows, "event_id string, words array<double>").repartition(3)
+    models = [C.fit_kmeans(vectors, k, 7) for k in (2, 3, 5)]
+    costs = C.model_costs(models, vectors.mapInArrow(counted, vectors.schema))
+    assert passes.value == 90
+    for model, cost in zip(models, costs):
+        assert cost == pytest.approx(C.clustering_cost(vectors, C.centres_of(model)).first()["cost"])
+    assert C.model_costs(models, vectors.limit(0)) == [0.0] * 3
+
+
 def test_stream_scoring_equals_batch_scoring(spark, small_dir):
     from rsvpcast.plans import streams
 
