@@ -24,8 +24,6 @@ SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 37
 MAX_ITER = 20
 TOLERANCE = 1e-4
-# Sampled vectors that are worth a partition. A fit runs some 25 jobs over all partitions.
-PART_ROWS = 5_000
 
 
 def as_vectors(df: DataFrame, array_col: str = "words", vector_col: str = "features") -> DataFrame:
@@ -111,13 +109,11 @@ def kmeans_elbow(
     spark = vectors.sparkSession
     sample = sample_rows(vectors, fraction, sample_seed).persist()
     try:
-        size = sample.count()
         # No clustering can be fitted on an empty sample.
-        if not size:
+        if sample.isEmpty():
             return spark.createDataFrame([(k, None) for k in ks], "k int, cost double")
-        dealt = sample.coalesce(-(-size // PART_ROWS))
         with ThreadPoolExecutor(max_workers=max(1, concurrent_fits)) as pool:
-            models = list(pool.map(lambda k: fit_kmeans(dealt, k, fit_seed), ks))
+            models = list(pool.map(lambda k: fit_kmeans(sample, k, fit_seed), ks))
     finally:
         sample.unpersist()
     costs = list(zip(ks, model_costs(models, vectors)))
