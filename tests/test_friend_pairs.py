@@ -90,3 +90,14 @@ def test_friends_at_events_expands_the_smaller_side(spark):
     found = features.friends_at_events(pairs, edges, rsvps)
     assert rows(found.select(plain.columns)) == rows(plain)
     assert moved_rows(found) < 10_000
+
+
+def test_space_per_pair_does_not_grow_with_the_events_of_a_crowded_friend(spark, tmp_path):
+    # made-up ids: 512 users follow a friend who answered so many events that a group may make only two pairs for each
+    edges = spark.range(512).selectExpr("cast(hash(id) as string) user_id", "'' friend_id", "cast(id % 90 as int) size")
+    status = spark.range(3_000).selectExpr("cast(hash(-id) as string) event_id", "'' attend_user_id", "1 invited",
+                                           "cast(id % 2 as int) attended", "0 not_attended", "0 maybe_attended")
+    summaries.friend_attend_summary(edges, status, keep=("size",), group=6_000).coalesce(1).write.parquet(f"{tmp_path}/found")
+    found = spark.read.parquet(f"{tmp_path}/found")
+    assert found.distinct().count() == 512 * 3_000
+    assert sum(file.stat().st_size for file in tmp_path.glob("found/*.parquet")) < 0.5 * 512 * 3_000
